@@ -78,8 +78,8 @@ def repair_numeric(
 
 
 def keep_ascii_words(c: Column) -> Column:
-    """Remove every character other than ASCII letters, ASCII digits and white space."""
-    return F.regexp_replace(c, r"[^A-Za-z0-9\s]", "")
+    """Remove every character other than ASCII letters, ASCII digits and (Unicode) white space."""
+    return F.regexp_replace(c, r"(?U)[^A-Za-z0-9\s]", "")
 
 
 # Spending categories: the first rule whose keyword occurs in the lower-cased,

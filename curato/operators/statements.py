@@ -50,8 +50,8 @@ WALLET_DATE = r"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2,4}"
 def wallet_line_fields(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Classify each line of page text; the first matching rule sets one field."""
     line = F.col(text_col)
-    trimmed = F.trim(line)
-    tokens = F.split(trimmed, " ", -1)
+    trimmed = F.regexp_replace(line, r"(?U)^\s+|\s+$", "")
+    tokens = F.split(trimmed, r"(?U)\s+", -1)
     rule = (
         F.when(line.rlike(WALLET_DATE), "txn_date")
         .when(line.contains("Transaction ID"), "transaction_id")
