@@ -51,7 +51,7 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "-work"
     if not _is_local(spark):
@@ -68,3 +68,11 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 def unique_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))

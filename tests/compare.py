@@ -1,4 +1,8 @@
-"""Order-insensitive comparison of Spark results with DuckDB results."""
+"""Order-insensitive comparison of Spark results with DuckDB results.
+
+Floating-point sums depend on the order of addition, so doubles are compared with a
+relative tolerance after both sides are sorted on a coarse rounding of every value.
+"""
 
 from __future__ import annotations
 
@@ -7,45 +11,55 @@ import decimal
 import math
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, bool):
-        return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return f"{v:.4g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(_coarse(x))) for x in row)
+
+
+def normalize(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def normalize(rows, digits: int = 7):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 7):
-    a = normalize(spark_rows, digits)
-    b = normalize(duck_rows, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
+def assert_same_rows(spark_rows, duck_rows):
+    a = normalize(spark_rows)
+    b = normalize(duck_rows)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    if len(a) != len(b) or bad:
         raise AssertionError(
-            f"row sets differ: spark {len(a)} rows, duckdb {len(b)} rows\n"
-            f"only in spark: {only_a}\nonly in duckdb: {only_b}"
+            f"row sets differ: spark {len(a)} rows, duckdb {len(b)} rows\nfirst differences: {bad[:5]}"
         )
