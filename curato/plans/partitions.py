@@ -41,50 +41,71 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return cond
 
 
+def _by_date(df: DataFrame) -> DataFrame:
+    """Range-partition on (date, txnid) so each task writes a few neighbouring dates:
+    files per date stay few, and a date holding many rows is still split by txnid."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "txndt", "_txnid")
+
+
 def backfill(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Load history in one pass: survivors of all rows, written partitioned by date."""
-    latest_per_txnid(rows.select(*_ROW_COLUMNS)).write.mode("overwrite").partitionBy("txndt").parquet(table)
+    survivors = latest_per_txnid(rows.select(*_ROW_COLUMNS))
+    _by_date(survivors).write.mode("overwrite").partitionBy("txndt").parquet(table)
+
+
+def _read_dates(spark: SparkSession, table: str, dates: list) -> DataFrame:
+    """Only the partitions of `dates`, listed directly instead of discovering every partition."""
+    paths = [f"{table}/txndt={d.isoformat()}" for d in dates]
+    return spark.read.option("basePath", table).parquet(*paths)
 
 
 def apply_landing_day(spark: SparkSession, table: str, day_rows: DataFrame, stage: str) -> list:
     """One daily run. Returns the dates whose partitions it rewrote.
 
-    Survivors are recomputed only for the txnids landed that day; the new content of
-    each affected date is staged first (a table cannot be read and overwritten in
-    the same job) and then replaces exactly those partitions.
+    1. The table's (txnid, date) pairs for the txnids landed that day: a scan of one
+       column plus the partition column.
+    2. Only those dates' partitions are read in full to get the current survivors,
+       which compete with the new rows; survivors that differ from the stored row
+       are the changes.
+    3. Each affected date (where a change lands or leaves) gets its new content staged
+       (a table cannot be read and overwritten in one job), then exactly those
+       partitions are overwritten; a partition left empty is removed.
     """
-    old = spark.read.parquet(table)
     new = day_rows.select(*_ROW_COLUMNS)
     ids = new.select("_txnid").distinct()
-    touched = old.join(ids, "_txnid", "left_semi").select(*_ROW_COLUMNS)
+    pairs = spark.read.parquet(table).select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
+    old_dates = [r[0] for r in pairs.select("txndt").distinct().collect()]
+    touched = (
+        _read_dates(spark, table, old_dates).join(ids, "_txnid", "left_semi").select(*_ROW_COLUMNS)
+        if old_dates else new.limit(0)
+    )
     winners = latest_per_txnid(touched.unionByName(new))
     changed = winners.alias("w").join(touched.alias("t"), _same_row(winners.alias("w"), touched.alias("t")), "left_anti")
-    changed_ids = changed.select("_txnid")
-    left_dates = touched.join(changed_ids, "_txnid", "left_semi").select("txndt")
-    dates = [r[0] for r in changed.select("txndt").union(left_dates).distinct().collect()]
+    changed = changed.select(*_ROW_COLUMNS)
+    changed.write.mode("overwrite").parquet(f"{stage}/changed")
+    changed = spark.read.parquet(f"{stage}/changed")
+    moved_from = touched.join(changed.select("_txnid"), "_txnid", "left_semi").select("txndt")
+    dates = sorted({r[0] for r in changed.select("txndt").union(moved_from).distinct().collect()})
     if not dates:
         return []
-    keep = old.where(F.col("txndt").isin(dates)).join(changed_ids, "_txnid", "left_anti").select(*_ROW_COLUMNS)
-    content = keep.unionByName(changed.select(*_ROW_COLUMNS))
-    content.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("txndt")
-        .parquet(table)
-    )
-    kept_dates = {r[0] for r in staged.select("txndt").distinct().collect()}
+    keep = _read_dates(spark, table, dates).join(changed.select("_txnid"), "_txnid", "left_anti").select(*_ROW_COLUMNS)
+    content = keep.unionByName(changed)
+    _by_date(content).write.mode("overwrite").partitionBy("txndt").parquet(f"{stage}/content")
+    staged = spark.read.parquet(f"{stage}/content")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txndt").parquet(table)
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for d in dates:
-        if d not in kept_dates:
+        written = jvm.org.apache.hadoop.fs.Path(f"{stage}/content/txndt={d.isoformat()}")
+        if not written.getFileSystem(conf).exists(written):
             p = jvm.org.apache.hadoop.fs.Path(f"{table}/txndt={d.isoformat()}")
-            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            p.getFileSystem(conf).delete(p, True)
     return dates
 
 
 def txn_partition_overwrite(
-    spark: SparkSession, data_dir: str, table: str | None = None, daily_runs: int = 5
+    spark: SparkSession, data_dir: str, table: str | None = None, daily_runs: int = 3
 ) -> DataFrame:
     """Backfill all but the last `daily_runs` landing days, then apply those days one
     run at a time in landing order; returns the final table."""

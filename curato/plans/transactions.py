@@ -637,3 +637,11 @@ CUSTOMER_TXN_WIDE_EXPORT_SQL = "WITH " + GOOD_CUSTOMERS_SQL + "," + CURRENT_TRAN
 SELECT row_number() OVER (ORDER BY t.txndt, t.txnid) AS sno, t.txnid, t.txndt, t.custid, b.fname, b.lname, b.age, b.prof,
        t.amt, t.category, t.product, t.city, t.state, t.spendby
 FROM cur_txn t JOIN best_cust b USING (custid)"""
+
+
+TXN_GLOBAL_SEQUENCE_SQL = "WITH " + DATED_FEED_SQL + """
+SELECT row_number() OVER (ORDER BY txndt, landed_at NULLS FIRST, src_file NULLS FIRST, txnid NULLS FIRST,
+                                   custid NULLS FIRST, amt NULLS FIRST, category NULLS FIRST, product NULLS FIRST,
+                                   city NULLS FIRST, state NULLS FIRST, spendby NULLS FIRST) AS sno,
+       txndt, txnid, dt, custid, amt, category, product, city, state, spendby, src_file, landed_at
+FROM dated_feed WHERE txndt IS NOT NULL"""
