@@ -113,3 +113,24 @@ def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def agg_global(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+    """Whole-table aggregates (count, sum, min, max, ...) in one pass."""
+    return df.agg(*aggs)
+
+
+def agg_group_count(df: DataFrame, keys: Sequence[str], col: str | None = None, out: str = "cnt") -> DataFrame:
+    """Rows per group, or non-null values of `col` per group."""
+    counted = F.count(F.lit(1)) if col is None else F.count(F.col(col))
+    return df.groupBy(*keys).agg(counted.alias(out))
+
+
+def agg_count_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str = "distinct_cnt") -> DataFrame:
+    """Exact distinct count of `col` per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(out))
+
+
+def agg_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], condition: Column | str) -> DataFrame:
+    """Groups whose aggregates satisfy `condition`."""
+    return df.groupBy(*keys).agg(*aggs).where(condition)

@@ -145,29 +145,38 @@ def merge_dimension(current: DataFrame | None, batch_records: DataFrame) -> Data
     return both.groupBy("custid").agg(*aggs)
 
 
-def customer_dim_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge each day's batch, in day order, into a stored customer dimension.
-
-    The dimension is stored as Parquet; every merge writes a new version folder and
-    reads the previous one, so a failed run never leaves a half-written state and a
-    rerun of a day's batch reproduces the same version. The list of batch days is
-    small (one entry per day) and is the only thing brought to the driver.
+def customer_dim_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None, daily_runs: int = 3
+) -> DataFrame:
+    """Merge daily batches, in day order, into a stored customer dimension.
+
+    History up to the last `daily_runs` batch days is loaded in one backfill (the
+    merge is associative, so this equals merging those days one by one); each of
+    the remaining days is then merged as its own run. Every merge writes a new
+    version folder and reads the previous one, so a failed run never leaves a
+    half-written state and rerunning a day's batch reproduces the same version.
+    The list of batch days (one entry per day) is the only thing brought to the driver.
     """
     root = store or fresh_path(spark, "customer_dim")
     recs = typed_daily_records(spark, data_dir).where(F.col("custid").isNotNull())
     days = [r[0] for r in recs.select("batch_day").distinct().orderBy("batch_day").collect()]
+    split = max(0, len(days) - daily_runs)
     current = None
-    for i, day in enumerate(days):
+    version = 0
+    if split > 0:
+        history = recs.where(F.col("batch_day") < F.lit(days[split]))
+        _dimension_state(history).write.mode("overwrite").parquet(f"{root}/v{version:06d}")
+        current = spark.read.parquet(f"{root}/v{version:06d}")
+    for day in days[split:]:
+        version += 1
         merged = merge_dimension(current, recs.where(F.col("batch_day") == F.lit(day)))
-        path = f"{root}/v{i:06d}"
+        path = f"{root}/v{version:06d}"
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     if current is None:
         current = _dimension_state(recs)
-    log.info("customer dimension merged %d daily batches into %s", len(days), root)
-    return current.select(
-        "custid", *DIMENSION_COLUMNS, "first_day", "last_day"
-    )
+    log.info("customer dimension holds %d daily batches in %s", len(days), root)
+    return current.select("custid", *DIMENSION_COLUMNS, "first_day", "last_day")
 
 
 CUSTOMER_DIM_UPSERT_SQL = "WITH " + DAILY_RECORDS_SQL + """
@@ -219,32 +228,25 @@ def customer_schema_evolution_load(
 ) -> DataFrame:
     """Daily files with differing columns loaded into one table with the union of columns.
 
-    Each day's batch is staged as Parquet with only the columns its header has (one
-    write per distinct header that day) and the table is republished after each day.
+    Records are typed and cast before staging, so staged files never disagree on a
+    column's type. Batches sharing a header are staged together, each day's batch in
+    its own `batch_day=` folder holding only the columns its header has; after each
+    staged header group the table is republished from the stage read with merged
+    schemas. The number of writes follows the number of distinct headers, not days.
     """
     table = table or unique_table_name("customer_daily")
     stage = stage or fresh_path(spark, "customer_daily_stage")
-    recs = daily_records(spark, data_dir)
     raw = read_table(spark, data_dir, "cust_daily_lines")
-    headers = raw.where(F.col("line_no") == 1).select("batch_day", "file_name", F.col("value").alias("header"))
-    plan = sorted(
-        {(r["batch_day"], r["header"]) for r in headers.select("batch_day", "header").distinct().collect()}
-    )
-    with_hdr = recs.join(headers.select("file_name", "header"), "file_name")
+    headers = raw.where(F.col("line_no") == 1).select("file_name", F.col("value").alias("header"))
+    groups = headers.groupBy("header").agg(F.min("file_name").alias("first_file")).orderBy("first_file")
+    with_hdr = daily_records(spark, data_dir).join(headers, "file_name")
     result = None
-    for day in sorted({d for d, _ in plan}):
-        for d, header in plan:
-            if d != day:
-                continue
-            names = header.split(",")
-            batch = with_hdr.where((F.col("batch_day") == F.lit(day)) & (F.col("header") == header)).select(
-                "line_id", "file_name", "batch_day", *_batch_columns(names)
-            )
-            batch.write.mode("append").partitionBy("batch_day").parquet(stage)
-        merged = spark.read.option("mergeSchema", True).parquet(stage)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        merged.write.mode("overwrite").saveAsTable(table)
-        result = spark.table(table)
+    for row in groups.collect():
+        names = row["header"].split(",")
+        batch = with_hdr.where(F.col("header") == row["header"]).select(
+            "line_id", "file_name", "batch_day", *_batch_columns(names)
+        )
+        result = evolve_table(spark, batch, stage, table)
     if result is None:
         return spark.createDataFrame([], ", ".join(
             ["line_id bigint", "file_name string", "batch_day date"] + [f"{c} {t}" for c, t in EVOLVED_TYPES.items()]
