@@ -116,6 +116,83 @@ def first_last_flags(
     )
 
 
+def neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    cols: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Previous and next values of `cols` within each key, safe for very large keys.
+
+    Adds `prev_<c>`, `next_<c>`, `_has_prev` and `_has_next`. `order` must make rows
+    unique within a key. A plain `lag` over `partitionBy(keys)` sends every row of a
+    key to one task; here rows are range-partitioned on (keys, order), so a key that
+    holds a third of the data spans many partitions:
+
+    1. range-partition and sort, tag each row with its partition and position, and
+       checkpoint so later passes see the same partitions;
+    2. take neighbours within (partition, key), a grouping no larger than a partition;
+    3. fix each partition's first and last row from the last row of the previous
+       non-empty partition and the first row of the next one, read from a table with
+       one row per partition (a proven bound) that is broadcast.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    staged = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_nb_pid", F.spark_partition_id())
+        .withColumn("_nb_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    w = Window.partitionBy("_nb_pid", *keys).orderBy("_nb_mid")
+    local = staged.withColumns(
+        {
+            **{f"_lp_{c}": F.lag(c).over(w) for c in cols},
+            **{f"_ln_{c}": F.lead(c).over(w) for c in cols},
+            "_l_has_prev": F.lag(F.lit(1)).over(w).isNotNull(),
+            "_l_has_next": F.lead(F.lit(1)).over(w).isNotNull(),
+        }
+    )
+    edge_row = F.struct(*[F.col(k).alias(k) for k in keys], *[F.col(c).alias(c) for c in cols])
+    edges = staged.groupBy("_nb_pid").agg(
+        F.min("_nb_mid").alias("_first_mid"),
+        F.max("_nb_mid").alias("_last_mid"),
+        F.min_by(edge_row, F.col("_nb_mid")).alias("_first"),
+        F.max_by(edge_row, F.col("_nb_mid")).alias("_last"),
+    )
+    ew = Window.orderBy("_nb_pid")
+    edges = edges.select(
+        "_nb_pid", "_first_mid", "_last_mid",
+        F.lag("_last").over(ew).alias("_before"),
+        F.lead("_first").over(ew).alias("_after"),
+    )
+    joined = local.join(F.broadcast(edges), "_nb_pid")
+
+    def same_key(side: str) -> Column:
+        cond = F.col(side).isNotNull()
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"{side}.{k}"))
+        return cond
+
+    prev_cross = (F.col("_nb_mid") == F.col("_first_mid")) & same_key("_before")
+    next_cross = (F.col("_nb_mid") == F.col("_last_mid")) & same_key("_after")
+    out = joined.withColumns(
+        {
+            **{f"prev_{c}": F.when(prev_cross, F.col(f"_before.{c}")).otherwise(F.col(f"_lp_{c}")) for c in cols},
+            **{f"next_{c}": F.when(next_cross, F.col(f"_after.{c}")).otherwise(F.col(f"_ln_{c}")) for c in cols},
+            "_has_prev": F.col("_l_has_prev") | prev_cross,
+            "_has_next": F.col("_l_has_next") | next_cross,
+        }
+    )
+    helper = ["_nb_pid", "_nb_mid", "_first_mid", "_last_mid", "_before", "_after", "_l_has_prev", "_l_has_next"]
+    helper += [f"_lp_{c}" for c in cols] + [f"_ln_{c}" for c in cols]
+    return out.drop(*helper)
+
+
 def purchase_trend(
     df: DataFrame,
     keys: Sequence[str],
@@ -124,24 +201,29 @@ def purchase_trend(
     prev_col: str = "prev_amt",
     next_col: str = "next_amt",
     out: str = "pattern",
+    skew_safe: bool = True,
 ) -> DataFrame:
     """Label rows 'First Trans', 'Last Trans', or a rise or fall against the previous value.
 
-    Edges are found by position, not by sentinel values, so a real amount equal
-    to a sentinel is never mislabelled. A rise includes equality; a missing
-    amount on either side gives null.
+    Edges are found by position, not by sentinel values, so a real amount equal to a
+    sentinel is never mislabelled. A rise includes equality; a missing amount on
+    either side gives null. With `skew_safe` the neighbours come from `neighbours`,
+    so one very large group never lands in a single task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
-    withn = df.withColumns(
-        {
-            prev_col: F.lag(col).over(w),
-            next_col: F.lead(col).over(w),
-            "_has_prev": has_prev,
-            "_has_next": has_next,
-        }
-    )
+    if skew_safe:
+        withn = neighbours(df, keys, order, [col]).withColumnsRenamed(
+            {f"prev_{col}": prev_col, f"next_{col}": next_col}
+        )
+    else:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        withn = df.withColumns(
+            {
+                prev_col: F.lag(col).over(w),
+                next_col: F.lead(col).over(w),
+                "_has_prev": F.lag(F.lit(1)).over(w).isNotNull(),
+                "_has_next": F.lead(F.lit(1)).over(w).isNotNull(),
+            }
+        )
     cur, prev = F.col(col), F.col(prev_col)
     label = (
         F.when(~F.col("_has_prev"), "First Trans")

@@ -380,7 +380,8 @@ WHERE rn = 2"""
 def customer_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction as a customer's first, last, or a rise or fall against the previous one."""
     order = [F.col("txndt").asc(), F.col("txnid").asc()]
-    trend = windows.purchase_trend(_customer_txns(spark, data_dir), ["custid"], order, "amt")
+    txns = _customer_txns(spark, data_dir).select("txnid", "custid", "txndt", "amt")
+    trend = windows.purchase_trend(txns, ["custid"], order, "amt")
     return trend.select("txnid", "custid", "txndt", "amt", "prev_amt", "next_amt", "pattern")
 
 
@@ -435,6 +436,7 @@ def dormant_customers(spark: SparkSession, data_dir: str, month: tuple[int, int]
         dated_feed(transaction_feed(spark, data_dir))
         .where(_in_month(F.col("txndt"), month) & F.col("custid").isNotNull())
         .select("custid")
+        .distinct()
     )
     return _known_ids(spark, data_dir).join(active, "custid", "left_anti")
 
@@ -493,10 +495,14 @@ FROM c LEFT JOIN a USING (custid) GROUP BY profession"""
 
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per known customer and calendar month: count, sum, mean, min and max amount."""
-    cur = _current(spark, data_dir).join(_known_ids(spark, data_dir), "custid", "left_semi")
+    """Per known customer and calendar month: count, sum, mean, min and max amount.
+
+    The transactions are aggregated first, so the semi join with the known ids sees one
+    row per customer and month and a customer holding many transactions cannot skew it.
+    """
     keys = [F.col("custid"), F.year("txndt").alias("year"), F.month("txndt").alias("month")]
-    return aggregates.agg_group_metrics(cur, keys, "amt")
+    monthly = aggregates.agg_group_metrics(_current(spark, data_dir), keys, "amt")
+    return monthly.join(_known_ids(spark, data_dir), "custid", "left_semi")
 
 
 CUSTOMER_MONTHLY_SPEND_SQL = "WITH " + GOOD_CUSTOMERS_SQL + "," + CURRENT_TRANSACTIONS_SQL + """

@@ -149,3 +149,21 @@ def test_validity_ranges_end_the_day_before_next_start(spark):
     )
     got = {r.id: r.end_dt for r in windows.validity_ranges(df, ["key"], "start", ["id"]).collect()}
     assert got == {4: dt.date(2023, 12, 31), 1: dt.date(2024, 2, 29), 2: dt.date(2024, 2, 29), 3: None}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7, 20])
+def test_neighbours_match_plain_lag_lead_for_any_partition_count(spark, parts):
+    from pyspark.sql import Window
+
+    # made-up rows: one key holds most rows, plus small keys and a null key
+    rows = [(1, i, float(i % 5)) for i in range(60)] + [(2, 0, 1.0), (3, 0, 2.0), (3, 1, None), (None, 0, 7.0)]
+    df = spark.createDataFrame(rows, "k int, t int, v double")
+    order = [F.col("t")]
+    got = windows.neighbours(df, ["k"], order, ["v"], num_partitions=parts)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select(
+        "k", "t", "v", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"), F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"),
+    )
+    cols = ["k", "t", "v", "prev_v", "next_v", "_has_prev", "_has_next"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
