@@ -25,11 +25,12 @@ DIMENSION_COLUMNS = ("fname", "lname", "age", "prof", "city")
 def daily_file_schema_check(
     spark: SparkSession, data_dir: str, expected: Sequence[str] = DEFAULT_DAILY_HEADER
 ) -> DataFrame:
-    """Per daily file: number of header names and 'valid' when they equal `expected` as a set."""
+    """Per daily file: number of header names and 'valid' when they equal `expected` as sets
+    (any order, case-sensitive)."""
     raw = read_table(spark, data_dir, "cust_daily_lines")
     hdr = split_plain(F.col("value"))
     want = F.array_sort(F.array_distinct(F.array(*[F.lit(c) for c in expected])))
-    same = (F.array_sort(F.array_distinct(hdr)) == want) & (F.size(hdr) == F.size(F.array_distinct(hdr)))
+    same = F.array_sort(F.array_distinct(hdr)) == want
     return raw.where(F.col("line_no") == 1).select(
         "file_name",
         "batch_day",
@@ -41,7 +42,7 @@ def daily_file_schema_check(
 DAILY_FILE_SCHEMA_CHECK_SQL = """
 SELECT file_name, batch_day, CAST(len(string_split(value, ',')) AS INTEGER) AS columns,
        CASE WHEN list_sort(list_distinct(string_split(value, ','))) = ['age', 'custid', 'fname', 'lname', 'prof']
-             AND len(string_split(value, ',')) = 5 THEN 'valid' ELSE 'invalid' END AS status
+            THEN 'valid' ELSE 'invalid' END AS status
 FROM cust_daily_lines WHERE line_no = 1"""
 
 

@@ -116,8 +116,9 @@ def txn_partition_overwrite(
     history = rows.where(F.col("landing_day") < F.lit(days[split])) if split < len(days) else rows
     backfill(spark, history, table)
     for day in days[split:]:
-        touched = apply_landing_day(spark, table, rows.where(F.col("landing_day") == F.lit(day)),
-                                    fresh_path(spark, "txn_by_date_stage"))
+        start = F.lit(day).cast("timestamp_ntz")
+        landed = (F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 DAY"))
+        touched = apply_landing_day(spark, table, rows.where(landed), fresh_path(spark, "txn_by_date_stage"))
         log.info("landing day %s rewrote %d date partitions", day, len(touched))
     final = spark.read.parquet(table)
     return final.select(F.col("_txnid").alias("txnid"), *[c for c in TXN_COLUMNS if c != "txnid"])

@@ -43,12 +43,23 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_month(date_col: Column, month: tuple[int, int]) -> Column:
-    """A range predicate on the date, so it can prune and push down like any range."""
+    """A range predicate on the parsed date."""
     y, m = month
     start = F.make_date(F.lit(y), F.lit(m), F.lit(1))
     return (date_col >= start) & (date_col < F.add_months(start, 1))
 
 
+def _landed_in_month(month: tuple[int, int]) -> Column:
+    """Prefilter on the landed MM-dd-yyyy text of `dt` for one month.
+
+    Prefix and suffix tests are pushed into the Parquet scan, so row groups of other
+    months are skipped before any date is parsed; the exact date test still follows.
+    """
+    y, m = month
+    dt = F.col("dt")
+    return dt.startswith(f"{m:02d}-") & dt.endswith(f"-{y:04d}")
+
+
 # ------------------------------------------------------------------ dedup and dates
 
 def txn_dedup_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +269,8 @@ def month_slice_compare(
     One aggregate over both months replaces the intersect and the two excepts;
     grouping treats nulls as equal, as the set operations do.
     """
-    rows = dated_feed(transaction_feed(spark, data_dir))
+    feed = transaction_feed(spark, data_dir).where(_landed_in_month(first) | _landed_in_month(second))
+    rows = dated_feed(feed)
     in1, in2 = _in_month(F.col("txndt"), first), _in_month(F.col("txndt"), second)
     flags = rows.where(in1 | in2).groupBy("city", "category", "spendby").agg(
         F.max(in1).alias("_in1"), F.max(in2).alias("_in2")
@@ -433,7 +445,7 @@ WHERE custid IS NOT NULL AND custid NOT IN (SELECT custid FROM good_cust) GROUP
 def dormant_customers(spark: SparkSession, data_dir: str, month: tuple[int, int] = DEFAULT_MONTH) -> DataFrame:
     """Known customers with no dated feed row in `month`; null custids change nothing."""
     active = (
-        dated_feed(transaction_feed(spark, data_dir))
+        dated_feed(transaction_feed(spark, data_dir).where(_landed_in_month(month)))
         .where(_in_month(F.col("txndt"), month) & F.col("custid").isNotNull())
         .select("custid")
         .distinct()
@@ -463,7 +475,8 @@ def customer_activity_by_month(
         .where(F.col("_rn") == 1)
         .select("custid", F.when(prof != "", prof).alias("profession"))
     )
-    rows = dated_feed(transaction_feed(spark, data_dir).where(txnid_ok())).where(_in_month(F.col("txndt"), month))
+    feed = transaction_feed(spark, data_dir).where(_landed_in_month(month) & txnid_ok())
+    rows = dated_feed(feed).where(_in_month(F.col("txndt"), month))
     w = Window.partitionBy(F.col("txnid").cast("bigint")).orderBy(F.col("amt").desc_nulls_last(), *feed_tiebreak())
     month_txns = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     per_cust = month_txns.where(F.col("custid").isNotNull()).groupBy("custid").agg(
