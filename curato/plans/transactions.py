@@ -664,3 +664,74 @@ SELECT row_number() OVER (ORDER BY txndt, landed_at NULLS FIRST, src_file NULLS
                                    city NULLS FIRST, state NULLS FIRST, spendby NULLS FIRST) AS sno,
        txndt, txnid, dt, custid, amt, category, product, city, state, spendby, src_file, landed_at
 FROM dated_feed WHERE txndt IS NOT NULL"""
+
+
+# ------------------------------------------------------------------ feed audits
+
+def txn_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions landed in more than one version: how many, and how the amount moved.
+
+    Per numeric txnid among dated rows: distinct versions landed (distinct row
+    contents), total rows, first and last landing time, the amount of the earliest
+    landed version (ties to the greatest amount) and of the surviving current one.
+    One aggregate keyed by txnid; the survivor comes from the same preference as the
+    current transactions.
+    """
+    rows = dated_feed(transaction_feed(spark, data_dir).where(txnid_ok())).withColumn(
+        "_txnid", F.col("txnid").cast("bigint")
+    )
+    version = F.struct(*[F.col(c) for c in FEED_COLUMNS])
+    first_key = F.struct(F.col("landed_at"), (-F.coalesce(F.col("amt"), F.lit(float("-inf")))))
+    stats = rows.groupBy("_txnid").agg(
+        F.count_distinct(version).alias("versions"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.min_by("amt", first_key).alias("first_amt"),
+    ).where(F.col("versions") > 1)
+    current = current_transactions(transaction_feed(spark, data_dir)).select(
+        F.col("txnid").alias("_txnid"), F.col("amt").alias("current_amt")
+    )
+    out = stats.join(current, "_txnid", "left")
+    return out.select(
+        F.col("_txnid").alias("txnid"),
+        "versions",
+        "rows",
+        "first_landed_at",
+        "last_landed_at",
+        "first_amt",
+        "current_amt",
+        (F.col("current_amt") - F.col("first_amt")).alias("amt_change"),
+    )
+
+
+TXN_CORRECTION_AUDIT_SQL = "WITH " + CURRENT_TRANSACTIONS_SQL + """,
+v AS (SELECT CAST(txnid AS BIGINT) AS t, * FROM dated_feed WHERE txndt IS NOT NULL AND regexp_full_match(txnid, '[0-9]{1,18}')),
+s AS (SELECT t, count(DISTINCT (txnid, dt, custid, amt, category, product, city, state, spendby, src_file, landed_at)) AS versions,
+             count(*) AS rows, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+             arg_min_null(amt, (landed_at, -COALESCE(amt, '-inf'::DOUBLE))) AS first_amt
+      FROM v GROUP BY t HAVING versions > 1)
+SELECT s.t AS txnid, versions, rows, first_landed_at, last_landed_at, first_amt, c.amt AS current_amt,
+       c.amt - first_amt AS amt_change
+FROM s LEFT JOIN cur_txn c ON c.txnid = s.t"""
+
+
+def txn_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows landed more than once with identical content, per source file pair.
+
+    One row per repeated row content: copies and surplus (copies - 1), so the sum of
+    surplus is what an exact deduplication removes. A partial aggregation on the whole row.
+    """
+    feed = transaction_feed(spark, data_dir)
+    return (
+        feed.groupBy(*FEED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("surplus", F.col("copies") - 1)
+    )
+
+
+TXN_DUPLICATE_REPORT_SQL = """
+SELECT txnid, dt, custid, amt, category, product, city, state, spendby, src_file, landed_at,
+       count(*) AS copies, count(*) - 1 AS surplus
+FROM txn_feed GROUP BY ALL HAVING count(*) > 1"""

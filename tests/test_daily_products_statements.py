@@ -31,3 +31,20 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     want = duck_for(data_dir).execute(sql)
     assert got.columns == [d[0] for d in want.description]
     assert_same_rows([tuple(r) for r in got.collect()], want.fetchall())
+
+
+def test_dimension_merge_is_idempotent_and_matches_one_pass(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from curato.plans.inputs import typed_daily_records
+
+    recs = typed_daily_records(spark, data_dir).where(F.col("custid").isNotNull())
+    days = [r[0] for r in recs.select("batch_day").distinct().orderBy("batch_day").collect()]
+    state = None
+    for d in days:
+        state = D.merge_dimension(state, recs.where(F.col("batch_day") == F.lit(d))).cache()
+    again = D.merge_dimension(state, recs.where(F.col("batch_day") == F.lit(days[-1])))
+    cols = ["custid", *D.DIMENSION_COLUMNS, "first_day", "last_day"]
+    one_pass = D._dimension_state(recs).select(*cols)
+    assert sorted(map(tuple, again.select(*cols).collect()), key=str) == sorted(map(tuple, state.select(*cols).collect()), key=str)
+    assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, state.select(*cols).collect()), key=str)

@@ -38,6 +38,8 @@ CASES = [
     (T.customer_360_summary, T.CUSTOMER_360_SUMMARY_SQL),
     (T.age_spend_correlation, T.AGE_SPEND_CORRELATION_SQL),
     (T.customer_txn_wide_export, T.CUSTOMER_TXN_WIDE_EXPORT_SQL),
+    (T.txn_correction_audit, T.TXN_CORRECTION_AUDIT_SQL),
+    (T.txn_duplicate_report, T.TXN_DUPLICATE_REPORT_SQL),
 ]
 
 
