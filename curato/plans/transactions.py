@@ -717,7 +717,7 @@ FROM s LEFT JOIN cur_txn c ON c.txnid = s.t"""
 
 
 def txn_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows landed more than once with identical content, per source file pair.
+    """Feed rows landed more than once with identical content.
 
     One row per repeated row content: copies and surplus (copies - 1), so the sum of
     surplus is what an exact deduplication removes. A partial aggregation on the whole row.

@@ -48,3 +48,26 @@ def test_dimension_merge_is_idempotent_and_matches_one_pass(spark, data_dir):
     one_pass = D._dimension_state(recs).select(*cols)
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == sorted(map(tuple, state.select(*cols).collect()), key=str)
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, state.select(*cols).collect()), key=str)
+
+
+def test_statement_job_reports_a_file_without_header_and_writes_the_others(spark, tmp_path):
+    import os
+
+    # made-up statement rows: file a.csv is well formed, b.csv lost its header row
+    rows = [
+        ("a.csv", 1, "Date", "Transaction Details", "Type", "Amount"),
+        ("a.csv", 2, "01/02/23", "UBER TRIP 1", "DEBIT", "10.00"),
+        ("b.csv", 1, "02/02/23", "SALARY FEB", "CREDIT", "1,000.00"),
+        ("b.csv", 2, "03/02/23", "FOOD COURT", "DEBIT", "5.00"),
+    ]
+    spark.createDataFrame(rows, "file_name string, row_no int, txn_date string, details string, txn_type string, "
+                                "amount string").write.parquet(str(tmp_path / "data" / "bank_stmt.parquet"))
+    out = str(tmp_path / "out")
+    got = S.statement_categorize_job(spark, str(tmp_path / "data"), out_path=out)
+    assert sorted((r.file_name, r.row_no, r.category) for r in got.collect()) == [
+        ("a.csv", 2, "Transport"), ("b.csv", 2, "Dining")
+    ]
+    written = sorted(os.listdir(os.path.join(out, "categorized")))
+    assert "file_name=a.csv" in written and "file_name=b.csv" not in written
+    parts = [f for f in os.listdir(os.path.join(out, "categorized", "file_name=a.csv")) if f.endswith(".csv")]
+    assert len(parts) == 1
