@@ -134,3 +134,30 @@ def agg_count_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str =
 def agg_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], condition: Column | str) -> DataFrame:
     """Groups whose aggregates satisfy `condition`."""
     return df.groupBy(*keys).agg(*aggs).where(condition)
+
+
+def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample stddev, min and max of several columns in one typed aggregate,
+    as one row per column."""
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c)
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+                 F.min(x).cast("double").alias(f"lo{i}"), F.max(x).cast("double").alias(f"hi{i}")]
+    one = df.agg(*aggs)
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                 F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+        for i, c in enumerate(cols)
+    ]
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def stat_corr(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Pearson correlation; null (not an error) for a constant column or under 2 pairs."""
+    return stat_corr_cov(df, a, b).select("corr")
+
+
+def stat_cov(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Sample covariance of the non-null pairs."""
+    return stat_corr_cov(df, a, b).select("cov")

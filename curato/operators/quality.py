@@ -43,6 +43,16 @@ def quality_percentages(df: DataFrame, cols: Sequence[str], names: Sequence[str]
     return per_col.unionByName(overall)
 
 
+def uniqueness_pct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column 100 x distinct / non-null values, and their unweighted mean as 'overall'."""
+    return quality_percentages(df, cols).select("column_name", "uniqueness_pct")
+
+
+def completeness_pct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column 100 x non-null values / rows, and their unweighted mean as 'overall'."""
+    return quality_percentages(df, cols).select("column_name", "completeness_pct")
+
+
 def validate_schema(actual: Sequence[str], expected: Sequence[str]) -> str:
     """'valid' when the column names are the same set (any order, case-sensitive)."""
     return "valid" if set(actual) == set(expected) and len(actual) == len(expected) else "invalid"

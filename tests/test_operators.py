@@ -167,3 +167,34 @@ def test_neighbours_match_plain_lag_lead_for_any_partition_count(spark, parts):
     )
     cols = ["k", "t", "v", "prev_v", "next_v", "_has_prev", "_has_next"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_scalar_helpers_return_null_instead_of_failing(spark):
+    from curato.functions import scalars as X
+
+    df = spark.createDataFrame([(" ab ", "a,b,c", 6, 0, "01-31-2024")], "s string, csv string, a int, b int, d string")
+    el, n = X.array_split_get(F.col("csv"), ",", 5)
+    d = X.date_parse(F.col("d"))
+    row = df.select(
+        X.str_case_trim(F.col("s"), "upper").alias("t"),
+        X.str_concat(F.col("s"), F.lit(None).cast("string")).alias("c"),
+        X.str_substring(F.col("csv"), 3).alias("sub"),
+        X.str_replace(F.col("csv"), ",", ";").alias("rep"),
+        el.alias("el"), n.alias("n"),
+        X.math_arithmetic(F.col("a"), F.col("b"), "/").alias("div"),
+        X.case_when([(F.col("a") > 5, "big")], "small").alias("cw"),
+        X.null_coalesce(F.lit(None).cast("int"), F.col("a")).alias("nc"),
+        X.date_shift(d, days=1, months=1).alias("shift"),
+        X.date_boundary_flags(d)[1].alias("last"),
+    ).first()
+    assert tuple(row) == ("AB", None, "b,c", "a;b;c", None, 3, None, "big", 6, dt.date(2024, 3, 1), "Y")
+
+
+def test_sql_view_chain_and_bound_identifier(spark):
+    from curato.operators.sqlviews import sql_parameters, sql_view_chain
+
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x")], "id int, g string")
+    out = sql_view_chain(spark, {"t": df}, [("a", "SELECT * FROM {t} WHERE id > 1"), ("b", "SELECT g, count(*) AS n FROM {a} GROUP BY g")])
+    assert sorted(map(tuple, out.collect())) == [("x", 1), ("y", 1)]
+    got = sql_parameters(spark, "SELECT IDENTIFIER(:c) AS v FROM {t} WHERE id = 1", {"c": "g"}, t=df)
+    assert got.first().v == "x"
