@@ -30,7 +30,7 @@ from curato.plans.inputs import (
     transaction_feed,
     txnid_ok,
 )
-from curato.session import fresh_path
+from curato.session import ensure_checkpoint_dir, fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -230,17 +230,17 @@ MAX_GRID_KINDS = 10_000
 def state_spendby_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (state, payment kind) pair of the distinct non-null values, zero-filled.
 
-    The payment kinds travel as one array (a scalar subquery); its size is checked
-    so a runaway domain fails loudly instead of exploding the grid.
+    The transactions are summed per (state, kind) once; the lists of states and kinds
+    come from that small result. The kinds travel as one array (a scalar subquery);
+    its size is checked so a runaway domain fails loudly instead of exploding the grid.
     """
-    cur = _current(spark, data_dir)
-    kinds = cur.where(F.col("spendby").isNotNull()).select(F.collect_set("spendby").alias("k"))
+    sums = _current(spark, data_dir).groupBy("state", "spendby").agg(*_count_and_sum())
+    kinds = sums.where(F.col("spendby").isNotNull()).select(F.collect_set("spendby").alias("k"))
     kinds = kinds.select(
         F.when(F.size("k") <= MAX_GRID_KINDS, F.col("k")).otherwise(F.raise_error(F.lit("too many payment kinds")))
     ).scalar()
-    states = cur.where(F.col("state").isNotNull()).select("state").distinct()
+    states = sums.where(F.col("state").isNotNull()).select("state").distinct()
     grid = states.select("state", F.explode(kinds).alias("spendby"))
-    sums = cur.groupBy("state", "spendby").agg(*_count_and_sum())
     out = grid.join(sums, ["state", "spendby"], "left")
     return out.select(
         "state",
@@ -339,10 +339,14 @@ def top_spenders_ranked(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
     Ranking every customer would need one task; instead the `k`-th largest total
     is found with a distributed top-k, and only customers at or above it (at most
-    `k` plus ties) are ranked.
+    `k` plus ties) are ranked. The per-customer totals (one row per customer) are
+    checkpointed so the transactions are deduplicated once for both passes.
     """
+    ensure_checkpoint_dir(spark)
     cur = _current(spark, data_dir).where(F.col("custid").isNotNull() & F.col("amt").isNotNull())
-    totals = cur.groupBy("custid").agg(F.sum(F.col("amt").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total_amt"))
+    totals = cur.groupBy("custid").agg(
+        F.sum(F.col("amt").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total_amt")
+    ).checkpoint(eager=True)
     kth = totals.orderBy(F.col("total_amt").desc()).limit(k).select(F.min("total_amt")).scalar()
     short = totals.where(F.col("total_amt") >= kth)
     w = Window.orderBy(F.col("total_amt").desc())
@@ -528,19 +532,18 @@ def customer_txn_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of inner, left, right, full, semi and anti joins of known ids with the feed.
 
     The counts follow from one aggregate of the feed per custid joined to the ids,
-    so no join result is ever materialized.
+    so no join result is ever materialized. The null custid forms its own group,
+    which matches no id and so counts among the unmatched feed rows.
     """
     ids = _known_ids(spark, data_dir).withColumn("_l", F.lit(1))
-    feed = transaction_feed(spark, data_dir)
-    per_id = feed.where(F.col("custid").isNotNull()).groupBy("custid").agg(F.count(F.lit(1)).alias("_r"))
-    null_rows = feed.where(F.col("custid").isNull()).select(F.count(F.lit(1))).scalar()
+    per_id = transaction_feed(spark, data_dir).groupBy("custid").agg(F.count(F.lit(1)).alias("_r"))
     both = ids.join(per_id, "custid", "full")
     s = both.agg(
         F.coalesce(F.sum(F.when(F.col("_l").isNotNull(), F.col("_r"))), F.lit(0)).alias("inner"),
         F.count_if(F.col("_l").isNotNull() & F.col("_r").isNull()).alias("l_only"),
         F.coalesce(F.sum(F.when(F.col("_l").isNull(), F.col("_r"))), F.lit(0)).alias("r_only_ids"),
         F.count_if(F.col("_l").isNotNull() & F.col("_r").isNotNull()).alias("semi"),
-    ).withColumn("r_only", F.col("r_only_ids") + null_rows)
+    ).withColumn("r_only", F.col("r_only_ids"))
     pairs = [
         ("inner", F.col("inner")),
         ("left", F.col("inner") + F.col("l_only")),
@@ -564,22 +567,30 @@ UNION ALL SELECT 'left_anti', (SELECT count(*) FROM ids ANTI JOIN txn_feed t ON
 
 
 def customer_360_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per known customer: band, profession, activity and favourite category."""
+    """One profile row per known customer: band, profession, activity and favourite category.
+
+    The current transactions are reduced once, to one row per (customer, category);
+    the customer totals and the favourite category both come from that.
+    """
     best = best_customer_per_id(good_customers(customer_lines(spark, data_dir)))
     cur = _current(spark, data_dir).where(F.col("custid").isNotNull())
-    activity = cur.groupBy("custid").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amt").alias("total_amt"),
-        F.min("txndt").alias("first_txndt"),
-        F.max("txndt").alias("last_txndt"),
-    )
-    per_cat = cur.where(F.col("category").isNotNull()).groupBy("custid", "category").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_cat = cur.groupBy("custid", "category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("amt").alias("_amt"),
+        F.min("txndt").alias("_first"),
+        F.max("txndt").alias("_last"),
     )
-    fav = per_cat.groupBy("custid").agg(
-        F.min_by("category", F.struct(-F.col("_n"), F.col("category"))).alias("top_category")
+    named = F.col("category").isNotNull()
+    activity = per_cat.groupBy("custid").agg(
+        F.sum("_n").alias("txn_count"),
+        F.sum("_amt").alias("total_amt"),
+        F.min("_first").alias("first_txndt"),
+        F.max("_last").alias("last_txndt"),
+        F.min_by(F.when(named, F.col("category")), F.when(named, F.struct(-F.col("_n"), F.col("category")))).alias(
+            "top_category"
+        ),
     )
-    out = best.join(activity, "custid", "left").join(fav, "custid", "left")
+    out = best.join(activity, "custid", "left")
     return out.select(
         "custid",
         "age",
