@@ -640,18 +640,26 @@ WIDE_COLUMNS = ("sno", "txnid", "txndt", "custid", "fname", "lname", "age", "pro
                 "city", "state", "spendby")
 
 
-def customer_txn_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current transactions of known customers with the customer's details, numbered by date."""
+HOT_CUSTOMER_ROWS = 1_000_000
+
+
+def customer_txn_wide(spark: SparkSession, data_dir: str, hot_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
+    """Current transactions of known customers with the customer's details, numbered by date.
+
+    A customer with more than `hot_rows` transactions is joined in salted pieces.
+    """
     best = best_customer_per_id(good_customers(customer_lines(spark, data_dir))).drop("line_id")
-    wide = joins.denormalize(best, _current(spark, data_dir), "custid", "inner")
+    wide = joins.denormalize(best, _current(spark, data_dir), "custid", "inner", hot_rows=hot_rows)
     numbered = windows.row_number_global(wide, [F.col("txndt").asc(), F.col("txnid").asc()], "sno")
     return numbered.select(*WIDE_COLUMNS)
 
 
-def customer_txn_wide_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def customer_txn_wide_export(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, hot_rows: int = HOT_CUSTOMER_ROWS
+) -> DataFrame:
     """The wide table written as JSON lines; returns the table as read back."""
     target = out_path or fresh_path(spark, "customer_txn_wide")
-    customer_txn_wide(spark, data_dir).write.mode("error").json(target)
+    customer_txn_wide(spark, data_dir, hot_rows).write.mode("error").json(target)
     log.info("wide customer transactions written to %s", target)
     schema = ", ".join(
         f"{c} {t}" for c, t in (

@@ -49,3 +49,9 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     want = duck_for(data_dir).execute(sql)
     assert got.columns == [d[0] for d in want.description]
     assert_same_rows([tuple(r) for r in got.collect()], want.fetchall())
+
+
+def test_wide_export_is_unchanged_when_hot_customers_are_salted(spark, data_dir):
+    got = T.customer_txn_wide_export(spark, data_dir, hot_rows=20)
+    want = duck_for(data_dir).execute(T.CUSTOMER_TXN_WIDE_EXPORT_SQL)
+    assert_same_rows([tuple(r) for r in got.collect()], want.fetchall())
