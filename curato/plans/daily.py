@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curato.functions.text import blank_to_null, digits_only, split_plain
-from curato.operators import quality
 from curato.plans.inputs import daily_records, typed_daily_records
 from curato.session import fresh_path, read_table, unique_table_name
 
