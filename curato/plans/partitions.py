@@ -1,11 +1,13 @@
-"""A transaction table partitioned by business date and maintained by daily runs.
-
-Each daily run takes the rows landed that day and rewrites only the date partitions
-whose content changes: the dates of transactions it adds or replaces, including the
-date a corrected transaction moves away from. Other partitions keep their files.
-History is loaded once by a backfill (the result of running every earlier day in
-order, since a transaction's survivor depends only on its rows), then the latest
-landing days are applied as daily runs.
+"""A current-transaction table partitioned by business date, maintained by upserts.
+
+The table holds one row per txnid: the row landed last (then the greatest amount,
+then the feed-order tiebreak). An upsert of newly landed rows rewrites only the date
+partitions whose content changes: the dates of transactions it adds or replaces,
+including the date a corrected transaction moves away from. Other partitions keep
+their files. Because a survivor depends only on the set of rows, applying the same
+rows twice changes nothing, and applying batches in any grouping gives the same table.
+
+Daily runs (`txn_partition_overwrite`) and the streaming ingestion both use it.
 """
 
 from __future__ import annotations
@@ -17,14 +19,23 @@ from pyspark.sql import functions as F
 
 from curato.functions.dates import parse_date_exact
 from curato.plans.inputs import FEED_COLUMNS, TXN_COLUMNS, transaction_feed, txnid_ok
-from curato.session import fresh_path
-from curato.streaming.ingest import latest_per_txnid
+from curato.plans.inputs import feed_tiebreak
+from curato.session import fresh_path, path_exists
 
 log = logging.getLogger(__name__)
 
 _ROW_COLUMNS = ("_txnid", *FEED_COLUMNS, "txndt")
 
 
+def latest_per_txnid(rows: DataFrame) -> DataFrame:
+    """One row per `_txnid`: latest `landed_at`, then greatest amount, then feed order."""
+    from pyspark.sql import Window
+
+    order = [F.col("landed_at").desc(), F.col("amt").desc_nulls_last(), *feed_tiebreak()]
+    w = Window.partitionBy("_txnid").orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def valid_landed_rows(feed: DataFrame) -> DataFrame:
     """Rows with a numeric txnid and a real MM-dd-yyyy date, with their landing day."""
     rows = feed.where(txnid_ok()).withColumn("txndt", parse_date_exact(F.col("dt"))).where(F.col("txndt").isNotNull())
@@ -54,14 +65,20 @@ def backfill(spark: SparkSession, rows: DataFrame, table: str) -> None:
     _by_date(survivors).write.mode("overwrite").partitionBy("txndt").parquet(table)
 
 
-def _read_dates(spark: SparkSession, table: str, dates: list) -> DataFrame:
-    """Only the partitions of `dates`, listed directly instead of discovering every partition."""
+def _read_dates(spark: SparkSession, table: str, dates: list, like: DataFrame) -> DataFrame:
+    """Only the existing partitions of `dates`, listed directly instead of discovering
+    every partition; an empty frame shaped like `like` when none exists."""
     paths = [f"{table}/txndt={d.isoformat()}" for d in dates]
-    return spark.read.option("basePath", table).parquet(*paths)
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return like.limit(0)
+    return spark.read.option("basePath", table).parquet(*paths).select(*_ROW_COLUMNS)
+
 
+def upsert_by_date(spark: SparkSession, table: str, day_rows: DataFrame, stage: str) -> list:
+    """Upsert landed rows into the table; returns the dates whose partitions it rewrote.
 
-def apply_landing_day(spark: SparkSession, table: str, day_rows: DataFrame, stage: str) -> list:
-    """One daily run. Returns the dates whose partitions it rewrote.
+    An absent table is created by a backfill of the rows (and [] is returned).
 
     1. The table's (txnid, date) pairs for the txnids landed that day: a scan of one
        column plus the partition column.
@@ -72,12 +89,15 @@ def apply_landing_day(spark: SparkSession, table: str, day_rows: DataFrame, stag
        (a table cannot be read and overwritten in one job), then exactly those
        partitions are overwritten; a partition left empty is removed.
     """
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        backfill(spark, day_rows, table)
+        return []
     new = day_rows.select(*_ROW_COLUMNS)
     ids = new.select("_txnid").distinct()
     pairs = spark.read.parquet(table).select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
     old_dates = [r[0] for r in pairs.select("txndt").distinct().collect()]
     touched = (
-        _read_dates(spark, table, old_dates).join(ids, "_txnid", "left_semi").select(*_ROW_COLUMNS)
+        _read_dates(spark, table, old_dates, new).join(ids, "_txnid", "left_semi").select(*_ROW_COLUMNS)
         if old_dates else new.limit(0)
     )
     winners = latest_per_txnid(touched.unionByName(new))
@@ -89,7 +109,9 @@ def apply_landing_day(spark: SparkSession, table: str, day_rows: DataFrame, stag
     dates = sorted({r[0] for r in changed.select("txndt").union(moved_from).distinct().collect()})
     if not dates:
         return []
-    keep = _read_dates(spark, table, dates).join(changed.select("_txnid"), "_txnid", "left_anti").select(*_ROW_COLUMNS)
+    keep = _read_dates(spark, table, dates, new).join(changed.select("_txnid"), "_txnid", "left_anti").select(
+        *_ROW_COLUMNS
+    )
     content = keep.unionByName(changed)
     _by_date(content).write.mode("overwrite").partitionBy("txndt").parquet(f"{stage}/content")
     staged = spark.read.parquet(f"{stage}/content")
@@ -118,7 +140,7 @@ def txn_partition_overwrite(
     for day in days[split:]:
         start = F.lit(day).cast("timestamp_ntz")
         landed = (F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 DAY"))
-        touched = apply_landing_day(spark, table, rows.where(landed), fresh_path(spark, "txn_by_date_stage"))
+        touched = upsert_by_date(spark, table, rows.where(landed), fresh_path(spark, "txn_by_date_stage"))
         log.info("landing day %s rewrote %d date partitions", day, len(touched))
     final = spark.read.parquet(table)
     return final.select(F.col("_txnid").alias("txnid"), *[c for c in TXN_COLUMNS if c != "txnid"])

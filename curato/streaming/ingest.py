@@ -1,66 +1,36 @@
-"""Stream landed transaction files into a current-transaction table.
+"""Stream landed transaction files into the current-transaction table.
 
 The stream reads landed files in arrival order (file modification time) with a
 checkpoint that records which files each micro-batch took, so a restart neither
 skips nor repeats a file. Each micro-batch:
 
 * quarantines rows with a non-numeric txnid or an invalid MM-dd-yyyy date, with a
-  reason, into `quarantine/epoch=<id>`;
-* upserts the rest into the table: the previous committed version plus the batch,
-  reduced to one row per txnid (latest `landed_at`, then greatest amount, then the
-  feed-order tiebreak), written as a new version folder `v<epoch>`.
-
-Writing a whole new version per micro-batch keeps every step idempotent: a batch
-replayed after a failure rewrites the same folder from the same inputs. Because the
-survivor of each txnid depends only on the rows and not on their arrival order, the
-final table equals a batch run over all landed rows.
+  reason, into `quarantine/epoch=<id>` (rewritten whole if the batch is replayed);
+* upserts the rest into the date-partitioned current table
+  (`curato.plans.partitions.upsert_by_date`): only the date partitions whose content
+  changes are rewritten, so a micro-batch costs a scan of the txnid column plus the
+  touched partitions, not a rewrite of the table.
+
+The upsert keeps, per txnid, the row landed last; a survivor depends only on the set
+of rows, so a replayed micro-batch changes nothing and the final table equals a
+batch run over all landed rows however the stream is stopped and restarted.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curato.functions.dates import parse_date_exact
-from curato.plans.inputs import FEED_COLUMNS, TXN_COLUMNS, feed_tiebreak, txnid_ok
+from curato.plans.inputs import FEED_COLUMNS, TXN_COLUMNS, txnid_ok
+from curato.plans.partitions import upsert_by_date
+from curato.session import fresh_path, path_exists
 
 log = logging.getLogger(__name__)
 
-_STATE_COLUMNS = ("_txnid", "txndt", *FEED_COLUMNS)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of the table folder that finished writing (have _SUCCESS)."""
-    root, fs = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            ok = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(ok):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def _version_path(table_dir: str, v: int) -> str:
-    return f"{table_dir.rstrip('/')}/v{v:012d}"
-
-
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(_version_path(table_dir, versions[-1])) if versions else None
-
 
 def split_landed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with `_txnid` and `txndt`, quarantined rows with a `reason`)."""
@@ -72,13 +42,7 @@ def split_landed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = with_dt.withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).withColumn("_txnid", F.col("txnid").cast("bigint"))
     bad = tagged.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
-    return valid.select(*_STATE_COLUMNS), bad
-
-
-def latest_per_txnid(rows: DataFrame) -> DataFrame:
-    order = [F.col("landed_at").desc(), F.col("amt").desc_nulls_last(), *feed_tiebreak()]
-    w = Window.partitionBy("_txnid").orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return valid.drop("reason"), bad
 
 
 def make_upsert(table_dir: str, quarantine_dir: str):
@@ -88,12 +52,8 @@ def make_upsert(table_dir: str, quarantine_dir: str):
         spark = batch.sparkSession
         valid, bad = split_landed(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}")
-        earlier = [v for v in committed_versions(spark, table_dir) if v < epoch_id]
-        rows = valid
-        if earlier:
-            rows = spark.read.parquet(_version_path(table_dir, earlier[-1])).select(*_STATE_COLUMNS).unionByName(valid)
-        latest_per_txnid(rows).write.mode("overwrite").parquet(_version_path(table_dir, epoch_id))
-        log.info("micro-batch %d applied", epoch_id)
+        dates = upsert_by_date(spark, table_dir, valid, fresh_path(spark, f"ingest_stage_{epoch_id}"))
+        log.info("micro-batch %d rewrote %d date partitions", epoch_id, len(dates))
 
     return upsert
 
@@ -126,11 +86,10 @@ def ingest_landed_files(
         .start()
     )
     query.awaitTermination()
-    table = current_table(spark, table_dir)
-    if table is None:
+    if not path_exists(spark, f"{table_dir}/_SUCCESS"):
         return spark.createDataFrame([], "txnid bigint, txndt date, custid bigint, amt double, category string, "
                                          "product string, city string, state string, spendby string")
-    return current_transactions_view(table)
+    return current_transactions_view(spark.read.parquet(table_dir))
 
 
 def current_transactions_view(table: DataFrame) -> DataFrame:
