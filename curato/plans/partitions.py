@@ -65,26 +65,16 @@ def backfill(spark: SparkSession, rows: DataFrame, table: str) -> None:
     _by_date(survivors).write.mode("overwrite").partitionBy("txndt").parquet(table)
 
 
-def _read_dates(spark: SparkSession, table: str, dates: list, like: DataFrame) -> DataFrame:
-    """Only the existing partitions of `dates`, listed directly instead of discovering
-    every partition; an empty frame shaped like `like` when none exists."""
-    paths = [f"{table}/txndt={d.isoformat()}" for d in dates]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        return like.limit(0)
-    return spark.read.option("basePath", table).parquet(*paths).select(*_ROW_COLUMNS)
-
-
 def upsert_by_date(spark: SparkSession, table: str, day_rows: DataFrame, stage: str) -> list:
     """Upsert landed rows into the table; returns the dates whose partitions it rewrote.
 
     An absent table is created by a backfill of the rows (and [] is returned).
 
-    1. The table's (txnid, date) pairs for the txnids landed that day: a scan of one
-       column plus the partition column.
-    2. Only those dates' partitions are read in full to get the current survivors,
-       which compete with the new rows; survivors that differ from the stored row
-       are the changes.
+    1. The table's (txnid, date) pairs for the incoming txnids: a scan of one column
+       plus the partition column.
+    2. Only those dates' partitions are read in full (partition pruning on the one
+       listing of the table) to get the stored survivors, which compete with the new
+       rows; survivors that differ from the stored row are the changes.
     3. Each affected date (where a change lands or leaves) gets its new content staged
        (a table cannot be read and overwritten in one job), then exactly those
        partitions are overwritten; a partition left empty is removed.
@@ -92,35 +82,30 @@ def upsert_by_date(spark: SparkSession, table: str, day_rows: DataFrame, stage:
     if not path_exists(spark, f"{table}/_SUCCESS"):
         backfill(spark, day_rows, table)
         return []
+    old = spark.read.parquet(table).select(*_ROW_COLUMNS)
     new = day_rows.select(*_ROW_COLUMNS)
     ids = new.select("_txnid").distinct()
-    pairs = spark.read.parquet(table).select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
-    old_dates = [r[0] for r in pairs.select("txndt").distinct().collect()]
-    touched = (
-        _read_dates(spark, table, old_dates, new).join(ids, "_txnid", "left_semi").select(*_ROW_COLUMNS)
-        if old_dates else new.limit(0)
-    )
+    old_dates = [r[0] for r in old.select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
+                 .select("txndt").distinct().collect()]
+    touched = old.where(F.col("txndt").isin(old_dates)).join(ids, "_txnid", "left_semi")
     winners = latest_per_txnid(touched.unionByName(new))
     changed = winners.alias("w").join(touched.alias("t"), _same_row(winners.alias("w"), touched.alias("t")), "left_anti")
-    changed = changed.select(*_ROW_COLUMNS)
-    changed.write.mode("overwrite").parquet(f"{stage}/changed")
+    changed.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(f"{stage}/changed")
     changed = spark.read.parquet(f"{stage}/changed")
     moved_from = touched.join(changed.select("_txnid"), "_txnid", "left_semi").select("txndt")
     dates = sorted({r[0] for r in changed.select("txndt").union(moved_from).distinct().collect()})
     if not dates:
         return []
-    keep = _read_dates(spark, table, dates, new).join(changed.select("_txnid"), "_txnid", "left_anti").select(
-        *_ROW_COLUMNS
-    )
+    keep = old.where(F.col("txndt").isin(dates)).join(changed.select("_txnid"), "_txnid", "left_anti")
     content = keep.unionByName(changed)
     _by_date(content).write.mode("overwrite").partitionBy("txndt").parquet(f"{stage}/content")
     staged = spark.read.parquet(f"{stage}/content")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txndt").parquet(table)
+    written = {r[0] for r in staged.select("txndt").distinct().collect()}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for d in dates:
-        written = jvm.org.apache.hadoop.fs.Path(f"{stage}/content/txndt={d.isoformat()}")
-        if not written.getFileSystem(conf).exists(written):
+        if d not in written:
             p = jvm.org.apache.hadoop.fs.Path(f"{table}/txndt={d.isoformat()}")
             p.getFileSystem(conf).delete(p, True)
     return dates

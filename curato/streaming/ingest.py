@@ -4,6 +4,8 @@ The stream reads landed files in arrival order (file modification time) with a
 checkpoint that records which files each micro-batch took, so a restart neither
 skips nor repeats a file. Each micro-batch:
 
+* is kept on memory and disk while it feeds its two outputs (a micro-batch is
+  bounded by `files_per_trigger`);
 * quarantines rows with a non-numeric txnid or an invalid MM-dd-yyyy date, with a
   reason, into `quarantine/epoch=<id>` (rewritten whole if the batch is replayed);
 * upserts the rest into the date-partitioned current table
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,9 +53,13 @@ def make_upsert(table_dir: str, quarantine_dir: str):
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        valid, bad = split_landed(batch)
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}")
-        dates = upsert_by_date(spark, table_dir, valid, fresh_path(spark, f"ingest_stage_{epoch_id}"))
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, bad = split_landed(kept)
+            bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}")
+            dates = upsert_by_date(spark, table_dir, valid, fresh_path(spark, f"ingest_stage_{epoch_id}"))
+        finally:
+            kept.unpersist()
         log.info("micro-batch %d rewrote %d date partitions", epoch_id, len(dates))
 
     return upsert
