@@ -754,3 +754,35 @@ TXN_DUPLICATE_REPORT_SQL = """
 SELECT txnid, dt, custid, amt, category, product, city, state, spendby, src_file, landed_at,
        count(*) AS copies, count(*) - 1 AS surplus
 FROM txn_feed GROUP BY ALL HAVING count(*) > 1"""
+
+
+def month_slices(spark: SparkSession, data_dir: str, month: tuple[int, int]) -> DataFrame:
+    """Distinct (city, category, spendby) of the dated feed rows in `month`."""
+    feed = transaction_feed(spark, data_dir).where(_landed_in_month(month))
+    rows = dated_feed(feed).where(_in_month(F.col("txndt"), month))
+    return rows.select("city", "category", "spendby").distinct()
+
+
+def month_slice_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations sold in both November and December 2024 (SQL INTERSECT)."""
+    from curato.operators.setops import intersect_rows
+
+    first = month_slices(spark, data_dir, DEFAULT_PREVIOUS_MONTH)
+    return intersect_rows(first, month_slices(spark, data_dir, DEFAULT_MONTH))
+
+
+def month_slice_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations sold in November 2024 but not in December (SQL EXCEPT / MINUS)."""
+    from curato.operators.setops import except_rows
+
+    first = month_slices(spark, data_dir, DEFAULT_PREVIOUS_MONTH)
+    return except_rows(first, month_slices(spark, data_dir, DEFAULT_MONTH))
+
+
+_SLICES_SQL = "WITH " + DATED_FEED_SQL + """,
+a AS (SELECT DISTINCT city, category, spendby FROM dated_feed
+      WHERE txndt >= DATE '2024-11-01' AND txndt < DATE '2024-12-01'),
+b AS (SELECT DISTINCT city, category, spendby FROM dated_feed
+      WHERE txndt >= DATE '2024-12-01' AND txndt < DATE '2025-01-01')"""
+MONTH_SLICE_INTERSECTION_SQL = _SLICES_SQL + "\nSELECT * FROM a INTERSECT SELECT * FROM b"
+MONTH_SLICE_DIFFERENCE_SQL = _SLICES_SQL + "\nSELECT * FROM a EXCEPT SELECT * FROM b"
