@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], sets], ["family", "class", "block", "blocks", "shingles"])
 
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    texts = texts.join(picked, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    # Families grow with the corpus: they are merged with the texts at every size, never broadcast.
+    texts = texts.join(picked.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     sets = texts.select("family", "class", "block", "blocks", "text").mapInArrow(
         full, "family binary, class binary, block int, blocks int, shingles binary")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
