@@ -65,7 +65,7 @@ def paths(docs: DataFrame, width: int) -> DataFrame:
 
     def compacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in slices(batch.column(2), 8 << 20):
+            for at, texts in slices(batch.column(2), 4 << 20):
                 ids, keys = (batch.column(i).slice(at, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
                 w = split_words(texts)
                 edge = gram_hashes(w.hash, width)
