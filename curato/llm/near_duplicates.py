@@ -127,14 +127,15 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
                 for i, js in _alike(data, similarity - 0.25):
                     for j in js.tolist():
                         x, y = _find(parent, i), _find(parent, j)
-                        if x != y:
-                            parent[max(x, y)] = min(x, y)
-                            a.append(lo + i)
-                            b.append(lo + j)
+                        parent[max(x, y)] = min(x, y)
+                for i in range(size):  # edges to the least class repeat from band to band and merge there
+                    if (least := _find(parent, i)) != i:
+                        a.append(lo + least)
+                        b.append(lo + i)
             yield pa.RecordBatch.from_arrays([_take(names, a), _take(names, b)], ["a", "b"])
 
     buckets = classes.select("class", "bits", F.explode("bands").alias("band"))
-    return buckets.repartition("band").sortWithinPartitions("band").mapInArrow(linked, "a binary, b binary")
+    return buckets.repartition("band").sortWithinPartitions("band", "class").mapInArrow(linked, "a binary, b binary")
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -156,7 +157,7 @@ def confirmed_links(sets: DataFrame, similarity: float) -> DataFrame:
     hundredths = round(similarity * 100)
 
     def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("class")
+        rows = rows.drop_duplicates("class").sort_values("class")
         sizes = rows["shingles"].map(len).to_numpy() // 8
         values = np.frombuffer(b"".join(rows["shingles"]), np.uint64)
         owner = np.repeat(np.arange(len(rows)), sizes)
@@ -167,7 +168,7 @@ def confirmed_links(sets: DataFrame, similarity: float) -> DataFrame:
         place = np.empty(len(values), np.int64)
         place[order] = np.repeat(np.arange(len(begin)), count)
         holders, upto = owner[order], np.cumsum(sizes)
-        names, parent, edges = rows["class"].tolist(), list(range(len(rows))), []
+        names, parent = rows["class"].tolist(), list(range(len(rows)))
         for i in np.flatnonzero(rows["block"].to_numpy() == key[1]).tolist():
             mine = place[upto[i] - sizes[i] : upto[i]]
             mine = mine[count[mine] > 1]
@@ -178,9 +179,8 @@ def confirmed_links(sets: DataFrame, similarity: float) -> DataFrame:
             common = np.bincount(holders[spread], minlength=len(rows))
             for j in np.flatnonzero(100 * common >= hundredths * (sizes + sizes[i] - common)).tolist():
                 x, y = _find(parent, i), _find(parent, j)
-                if x != y:
-                    parent[max(x, y)] = min(x, y)
-                    edges.append((names[i], names[j]))
+                parent[max(x, y)] = min(x, y)
+        edges = [(names[_find(parent, i)], names[i]) for i in range(len(names)) if parent[i] != i]
         return pd.DataFrame(edges, columns=["a", "b"])
 
     return sets.groupBy("family", "low", "high").applyInPandas(compared, "a binary, b binary")
