@@ -310,25 +310,19 @@ def _small_age_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_customers(customer_lines(spark, data_dir), age_digits=5, age_max=32767, age_type="smallint")
 
 
-def customer_quality_report(spark: SparkSession, data_dir: str, expected=EXPECTED_LOAD_COLUMNS) -> DataFrame:
+def customer_quality_report(
+    spark: SparkSession, data_dir: str, names=EXPECTED_LOAD_COLUMNS, expected=EXPECTED_LOAD_COLUMNS
+) -> DataFrame:
     """Uniqueness and completeness of custid and profession after a drop-malformed read.
 
-    The load is gated first: unless its columns carry the expected names (any
-    order, case-sensitive) the job stops.
+    The files have no header, so the load names its five columns `names`. Whether these are the
+    `expected` ones (any order, case-sensitive) is logged as 'valid' or 'invalid'; the
+    figures, taken by position, come either way.
     """
-    good = _small_age_customers(spark, data_dir)
-    loaded = good.select(
-        F.col("custid").alias("id"),
-        F.col("fname").alias("custfname"),
-        F.col("lname").alias("custlname"),
-        F.col("age").alias("custage"),
-        F.col("prof").alias("custprofession"),
-    )
+    loaded = _small_age_customers(spark, data_dir).select("custid", "fname", "lname", "age", "prof").toDF(*names)
     status = quality.validate_schema(loaded.columns, expected)
-    log.info("customer load schema check: %s", status)
-    if status != "valid":
-        raise ValueError(f"customer load has columns {loaded.columns}, expected {list(expected)}")
-    return quality.quality_percentages(loaded, ["id", "custprofession"], ["custid", "custprofession"])
+    log.log(logging.INFO if status == "valid" else logging.WARNING, "customer load schema check: %s", status)
+    return quality.quality_percentages(loaded, [names[0], names[4]], ["custid", "custprofession"])
 
 
 SMALL_AGE_CUSTOMERS_SQL = CUSTOMER_FIELDS_SQL + """,

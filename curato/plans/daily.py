@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curato.functions.text import blank_to_null, digits_only, split_plain
-from curato.plans.inputs import daily_records, typed_daily_records
-from curato.session import fresh_path, read_table, unique_table_name
+from curato.plans.inputs import typed_daily_records
+from curato.session import committed_versions, fresh_path, read_table, unique_table_name
 
 log = logging.getLogger(__name__)
 
@@ -145,37 +145,30 @@ def merge_dimension(current: DataFrame | None, batch_records: DataFrame) -> Data
     return both.groupBy("custid").agg(*aggs)
 
 
-def customer_dim_upsert(
-    spark: SparkSession, data_dir: str, store: str | None = None, daily_runs: int = 3
-) -> DataFrame:
+def customer_dim_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge daily batches, in day order, into a stored customer dimension.
 
-    History up to the last `daily_runs` batch days is loaded in one backfill (the
-    merge is associative, so this equals merging those days one by one); each of
-    the remaining days is then merged as its own run. Every merge writes a new
-    version folder and reads the previous one, so a failed run never leaves a
-    half-written state and rerunning a day's batch reproduces the same version.
-    The list of batch days (one entry per day) is the only thing brought to the driver.
+    Each day is one run: it reads the stored dimension, merges the day's records and writes
+    a new version folder named after the day. Days that `store` already has are not read
+    again, and an unfinished version is ignored and made anew. Only the list of days
+    reaches the driver.
     """
     root = store or fresh_path(spark, "customer_dim")
     recs = typed_daily_records(spark, data_dir).where(F.col("custid").isNotNull())
     days = [r[0] for r in recs.select("batch_day").distinct().orderBy("batch_day").collect()]
-    split = max(0, len(days) - daily_runs)
-    current = None
-    version = 0
-    if split > 0:
-        history = recs.where(F.col("batch_day") < F.lit(days[split]))
-        _dimension_state(history).write.mode("overwrite").parquet(f"{root}/v{version:06d}")
-        current = spark.read.parquet(f"{root}/v{version:06d}")
-    for day in days[split:]:
-        version += 1
-        merged = merge_dimension(current, recs.where(F.col("batch_day") == F.lit(day)))
-        path = f"{root}/v{version:06d}"
-        merged.write.mode("overwrite").parquet(path)
+    done = committed_versions(spark, root)
+    merged = {v.split("_")[1] for v in done}
+    current = spark.read.parquet(f"{root}/{done[-1]}") if done else None
+    for day in days:
+        if day.isoformat() in merged:
+            continue
+        path = f"{root}/{len(done):06d}_{day.isoformat()}_{unique_table_name('run')}"
+        merge_dimension(current, recs.where(F.col("batch_day") == F.lit(day))).write.parquet(path)
         current = spark.read.parquet(path)
+        done.append(path)
     if current is None:
         current = _dimension_state(recs)
-    log.info("customer dimension holds %d daily batches in %s", len(days), root)
+    log.info("customer dimension holds %d daily batches in %s", len(done), root)
     return current.select("custid", *DIMENSION_COLUMNS, "first_day", "last_day")
 
 
@@ -196,31 +189,28 @@ EVOLVED_TYPES = {"custid": "bigint", "fname": "string", "lname": "string", "age"
                  "city": "string"}
 
 
-def _batch_columns(header: Sequence[str]) -> list[Column]:
-    """Typed columns for the names a file's header carries, cast before staging so the
-    staged files never disagree on a column's type."""
-    out = []
-    for name in header:
-        if name not in EVOLVED_TYPES:
-            continue
-        raw = F.col(f"_raw_{name}")
-        if name == "custid":
-            out.append(F.when(digits_only(raw, 1, 18), raw.cast("bigint")).alias(name))
-        elif name == "age":
-            out.append(F.when(digits_only(raw, 1, 9), raw.cast("int")).alias(name))
-        else:
-            out.append(blank_to_null(raw).alias(name))
-    return out
+def _aligned(name: str) -> Column:
+    """The field under header `name`, typed if the name is known and text otherwise."""
+    at = F.array_position(F.col("_hdr"), name)
+    raw = F.when(at > 0, F.element_at(F.col("_v"), at.cast("int")))
+    if name == "custid":
+        return F.when(digits_only(raw, 1, 18), raw.cast("bigint")).alias(name)
+    if name == "age":
+        return F.when(digits_only(raw, 1, 9), raw.cast("int")).alias(name)
+    return blank_to_null(raw).alias(name)
 
 
 def evolve_table(spark: SparkSession, batch: DataFrame, stage: str, table: str) -> DataFrame:
-    """Stage one batch with its own columns, then republish `table` from the staged
-    files read with merged schemas. A type conflict between batches fails here."""
-    batch.write.mode("append").partitionBy("batch_day").parquet(stage)
-    merged = spark.read.option("mergeSchema", True).parquet(stage)
+    """Stage one batch with its own columns, then republish `table` with the merged columns.
+
+    The table is defined over the staged files, so republishing moves no data. A batch
+    whose column types conflict with earlier ones fails here; cast it first.
+    """
+    batch.write.parquet(f"{stage}/{unique_table_name('batch')}")
+    options = {"recursiveFileLookup": "true", "mergeSchema": "true"}
+    merged = spark.read.options(**options).parquet(stage)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    merged.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    return spark.catalog.createTable(table, path=stage, source="parquet", schema=merged.schema, **options)
 
 
 def customer_schema_evolution_load(
@@ -228,33 +218,28 @@ def customer_schema_evolution_load(
 ) -> DataFrame:
     """Daily files with differing columns loaded into one table with the union of columns.
 
-    Records are typed and cast before staging, so staged files never disagree on a
-    column's type. Batches sharing a header are staged together, each day's batch in
-    its own `batch_day=` folder holding only the columns its header has; after each
-    staged header group the table is republished from the stage read with merged
-    schemas. The number of writes follows the number of distinct headers, not days.
+    Each day's batch is staged on its own with the columns that its headers name, and the
+    table is republished after it. Columns without a known type are kept as text in the table;
+    the returned rows have the known ones. The driver sees the days and a day's column names.
     """
     table = table or unique_table_name("customer_daily")
     stage = stage or fresh_path(spark, "customer_daily_stage")
     raw = read_table(spark, data_dir, "cust_daily_lines")
-    headers = raw.where(F.col("line_no") == 1).select("file_name", F.col("value").alias("header"))
-    groups = headers.groupBy("header").agg(F.min("file_name").alias("first_file")).orderBy("first_file")
-    with_hdr = daily_records(spark, data_dir).join(headers, "file_name")
     result = None
-    for row in groups.collect():
-        names = row["header"].split(",")
-        batch = with_hdr.where(F.col("header") == row["header"]).select(
-            "line_id", "file_name", "batch_day", *_batch_columns(names)
-        )
-        result = evolve_table(spark, batch, stage, table)
+    for day in [r[0] for r in raw.select("batch_day").distinct().orderBy("batch_day").collect()]:
+        lines = raw.where(F.col("batch_day").eqNullSafe(F.lit(day)))
+        headers = lines.where(F.col("line_no") == 1).select("file_name", split_plain(F.col("value")).alias("_hdr"))
+        found = {r[0] for r in headers.select(F.explode("_hdr")).distinct().collect()} - {"", "line_id", "file_name", "batch_day"}
+        names = [*[c for c in EVOLVED_TYPES if c in found], *sorted(found - set(EVOLVED_TYPES))]
+        fields = lines.where(F.col("line_no") > 1).withColumn("_v", split_plain(F.col("value")))
+        records = fields.join(headers, "file_name").where(F.size("_v") == F.size("_hdr"))
+        result = evolve_table(spark, records.select("line_id", "file_name", "batch_day", *map(_aligned, names)), stage, table)
     if result is None:
-        return spark.createDataFrame([], ", ".join(
-            ["line_id bigint", "file_name string", "batch_day date"] + [f"{c} {t}" for c, t in EVOLVED_TYPES.items()]
-        ))
-    for c, t in EVOLVED_TYPES.items():
+        result = spark.createDataFrame([], "line_id bigint, file_name string, batch_day date")
+    for c, kind in EVOLVED_TYPES.items():
         if c not in result.columns:
-            result = result.withColumn(c, F.lit(None).cast(t))
-    return result.select("line_id", "file_name", "batch_day", "custid", "fname", "lname", "age", "prof", "city")
+            result = result.withColumn(c, F.lit(None).cast(kind))
+    return result.select("line_id", "file_name", "batch_day", *EVOLVED_TYPES)
 
 
 CUSTOMER_SCHEMA_EVOLUTION_LOAD_SQL = "WITH " + DAILY_RECORDS_SQL + """

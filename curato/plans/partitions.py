@@ -1,30 +1,34 @@
 """A current-transaction table partitioned by business date, maintained by upserts.
 
 The table holds one row per txnid: the row landed last (then the greatest amount,
-then the feed-order tiebreak). An upsert of newly landed rows rewrites only the date
-partitions whose content changes: the dates of transactions it adds or replaces,
-including the date a corrected transaction moves away from. Other partitions keep
-their files. Because a survivor depends only on the set of rows, applying the same
-rows twice changes nothing, and applying batches in any grouping gives the same table.
-
-Daily runs (`txn_partition_overwrite`) and the streaming ingestion both use it.
+then the feed-order tiebreak). An upsert of newly landed rows writes only the dates
+whose content changes, including the date a corrected transaction moves away from.
+
+Layout: `data/<id>/day=<date>` holds the dates that one upsert wrote, and `log/<n>-<id>`
+lists which folder holds each date as of upsert n. Nothing is ever overwritten or deleted,
+and an upsert counts once its log entry is complete. Stopped at any point before, it leaves
+the table as it was; applied again afterwards, it changes nothing, because a survivor
+depends only on the set of rows.
 """
 
 from __future__ import annotations
 
-import logging
+import datetime
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.dates import parse_date_exact
-from curato.plans.inputs import FEED_COLUMNS, TXN_COLUMNS, transaction_feed, txnid_ok
-from curato.plans.inputs import feed_tiebreak
-from curato.session import fresh_path, path_exists
-
-log = logging.getLogger(__name__)
+from curato.plans.inputs import FEED_COLUMNS, feed_tiebreak, txnid_ok
+from curato.session import committed_versions, fresh_path
 
 _ROW_COLUMNS = ("_txnid", *FEED_COLUMNS, "txndt")
+_ROW_SCHEMA = (
+    "_txnid bigint, txnid string, dt string, custid bigint, amt double, category string, product string, "
+    "city string, state string, spendby string, src_file string, landed_at timestamp_ntz, txndt date"
+)
 
 
 def latest_per_txnid(rows: DataFrame) -> DataFrame:
@@ -52,92 +56,50 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return cond
 
 
-def _by_date(df: DataFrame) -> DataFrame:
-    """Range-partition on (date, txnid) so each task writes a few neighbouring dates:
-    files per date stay few, and a date holding many rows is still split by txnid."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "txndt", "_txnid")
-
+def date_folders(spark: SparkSession, table: str) -> dict[datetime.date, str]:
+    """The folder that holds each date of the table now: one entry per business date."""
+    done = committed_versions(spark, f"{table}/log")
+    if not done:
+        return {}
+    return {r.txndt: r.folder for r in spark.read.schema("txndt date, folder string").parquet(f"{table}/log/{done[-1]}").collect()}
 
-def backfill(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Load history in one pass: survivors of all rows, written partitioned by date."""
-    survivors = latest_per_txnid(rows.select(*_ROW_COLUMNS))
-    _by_date(survivors).write.mode("overwrite").partitionBy("txndt").parquet(table)
 
+def read_dates(spark: SparkSession, table: str, folders: dict, dates: Iterable[datetime.date] | None = None) -> DataFrame:
+    """The table's rows of `dates` (default: all). Only their files are listed and read."""
+    paths = [f"{table}/data/{folders[d]}/day={d.isoformat()}" for d in (folders if dates is None else dates) if d in folders]
+    return spark.read.schema(_ROW_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _ROW_SCHEMA)
 
-def upsert_by_date(spark: SparkSession, table: str, day_rows: DataFrame, stage: str) -> list:
-    """Upsert landed rows into the table; returns the dates whose partitions it rewrote.
 
-    An absent table is created by a backfill of the rows (and [] is returned).
+def upsert_by_date(spark: SparkSession, table: str, landed: DataFrame) -> list[datetime.date]:
+    """Upsert landed rows into the table, made if absent; returns the dates it wrote or emptied.
 
-    1. The table's (txnid, date) pairs for the incoming txnids: a scan of one column
-       plus the partition column.
-    2. Only those dates' partitions are read in full (partition pruning on the one
-       listing of the table) to get the stored survivors, which compete with the new
-       rows; survivors that differ from the stored row are the changes.
-    3. Each affected date (where a change lands or leaves) gets its new content staged
-       (a table cannot be read and overwritten in one job), then exactly those
-       partitions are overwritten; a partition left empty is removed.
+    Stored versions of the incoming txnids compete with the new rows; survivors that differ
+    from what is stored are the changes, and the dates they land on or leave are written anew.
     """
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        backfill(spark, day_rows, table)
-        return []
-    old = spark.read.parquet(table).select(*_ROW_COLUMNS)
-    new = day_rows.select(*_ROW_COLUMNS)
+    folders = date_folders(spark, table)
+    new = landed.select(*_ROW_COLUMNS)
     ids = new.select("_txnid").distinct()
-    old_dates = [r[0] for r in old.select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
-                 .select("txndt").distinct().collect()]
-    touched = old.where(F.col("txndt").isin(old_dates)).join(ids, "_txnid", "left_semi")
+    known = read_dates(spark, table, folders).select("_txnid", "txndt").join(ids, "_txnid", "left_semi")
+    touched = read_dates(spark, table, folders, [r[0] for r in known.select("txndt").distinct().collect()])
+    touched = touched.join(ids, "_txnid", "left_semi")
     winners = latest_per_txnid(touched.unionByName(new))
-    changed = winners.alias("w").join(touched.alias("t"), _same_row(winners.alias("w"), touched.alias("t")), "left_anti")
-    changed.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(f"{stage}/changed")
-    changed = spark.read.parquet(f"{stage}/changed")
-    moved_from = touched.join(changed.select("_txnid"), "_txnid", "left_semi").select("txndt")
-    dates = sorted({r[0] for r in changed.select("txndt").union(moved_from).distinct().collect()})
+    changes = winners.alias("w").join(touched.alias("t"), _same_row(winners.alias("w"), touched.alias("t")), "left_anti")
+    stage = fresh_path(spark, "changed_txns")
+    changes.select(*_ROW_COLUMNS).write.parquet(stage)
+    changed = spark.read.schema(_ROW_SCHEMA).parquet(stage)
+    left = touched.join(changed.select("_txnid"), "_txnid", "left_semi").select("txndt")
+    dates = sorted(r[0] for r in changed.select("txndt").union(left).distinct().collect())
     if not dates:
         return []
-    keep = old.where(F.col("txndt").isin(dates)).join(changed.select("_txnid"), "_txnid", "left_anti")
-    content = keep.unionByName(changed)
-    _by_date(content).write.mode("overwrite").partitionBy("txndt").parquet(f"{stage}/content")
-    staged = spark.read.parquet(f"{stage}/content")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txndt").parquet(table)
-    written = {r[0] for r in staged.select("txndt").distinct().collect()}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for d in dates:
-        if d not in written:
-            p = jvm.org.apache.hadoop.fs.Path(f"{table}/txndt={d.isoformat()}")
-            p.getFileSystem(conf).delete(p, True)
+    content = read_dates(spark, table, folders, dates).join(changed.select("_txnid"), "_txnid", "left_anti").unionByName(changed)
+    name = uuid.uuid4().hex[:12]
+    # Neighbouring dates share a task, so files stay few; a large date is split by txnid.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    content = content.repartitionByRange(parts, "txndt", "_txnid").withColumn("day", F.col("txndt"))
+    content.write.partitionBy("day").parquet(f"{table}/data/{name}")
+    written = {r[0] for r in spark.read.schema(_ROW_SCHEMA).parquet(f"{table}/data/{name}").select("txndt").distinct().collect()}
+    after = {d: f for d, f in folders.items() if d not in set(dates)} | dict.fromkeys(written, name)
+    turn = len(committed_versions(spark, f"{table}/log"))
+    log = spark.createDataFrame(sorted(after.items()), "txndt date, folder string")
+    log.coalesce(1).write.parquet(f"{table}/log/{turn:08d}-{name}")
     return dates
-
-
-def txn_partition_overwrite(
-    spark: SparkSession, data_dir: str, table: str | None = None, daily_runs: int = 3
-) -> DataFrame:
-    """Backfill all but the last `daily_runs` landing days, then apply those days one
-    run at a time in landing order; returns the final table."""
-    table = table or fresh_path(spark, "txn_by_date")
-    rows = valid_landed_rows(transaction_feed(spark, data_dir))
-    days = [r[0] for r in rows.select("landing_day").distinct().orderBy("landing_day").collect()]
-    split = max(0, len(days) - daily_runs)
-    history = rows.where(F.col("landing_day") < F.lit(days[split])) if split < len(days) else rows
-    backfill(spark, history, table)
-    for day in days[split:]:
-        start = F.lit(day).cast("timestamp_ntz")
-        landed = (F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 DAY"))
-        touched = upsert_by_date(spark, table, rows.where(landed), fresh_path(spark, "txn_by_date_stage"))
-        log.info("landing day %s rewrote %d date partitions", day, len(touched))
-    final = spark.read.parquet(table)
-    return final.select(F.col("_txnid").alias("txnid"), *[c for c in TXN_COLUMNS if c != "txnid"])
-
-
-TXN_PARTITION_OVERWRITE_SQL = """
-WITH d AS (SELECT *, CASE WHEN regexp_full_match(dt, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND right(dt, 4) <> '0000'
-                          THEN CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) END AS txndt
-           FROM txn_feed WHERE regexp_full_match(txnid, '[0-9]{1,18}'))
-SELECT txnid_n AS txnid, txndt, custid, amt, category, product, city, state, spendby FROM (
-  SELECT CAST(txnid AS BIGINT) AS txnid_n, *, row_number() OVER (PARTITION BY CAST(txnid AS BIGINT)
-    ORDER BY landed_at DESC, amt DESC NULLS LAST, txnid NULLS FIRST, dt NULLS FIRST, custid NULLS FIRST, amt NULLS FIRST,
-             category NULLS FIRST, product NULLS FIRST, city NULLS FIRST, state NULLS FIRST, spendby NULLS FIRST,
-             src_file NULLS FIRST, landed_at NULLS FIRST) AS rn
-  FROM d WHERE txndt IS NOT NULL) WHERE rn = 1"""

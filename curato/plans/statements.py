@@ -52,21 +52,17 @@ def statement_categorize_job(
 ) -> DataFrame:
     """Categorize every statement file's rows and write one CSV file per statement file.
 
-    Files whose first row is not a header are reported and left out; the others
-    are written regardless. Each file's rows go to one task (files are small), so
-    each statement file yields exactly one output CSV. The top `k` keywords of each
-    file are written beside them.
+    Row 1 of a file is its header, whatever it holds, and every file is written: each
+    file's rows go to one task, so each statement file yields exactly one output CSV. Files
+    whose first row is missing or does not read as the expected header are listed in
+    `unusual_headers` beside the output, and so are the top `k` keywords of each file.
     """
     bank = read_table(spark, data_dir, "bank_stmt")
     out = out_path or fresh_path(spark, "categorized_statements")
-    status = statement_file_status(bank)
-    failed = status.where(~F.coalesce(F.col("header_ok"), F.lit(False)))
-    for r in failed.limit(1000).collect():
-        log.warning("statement file %s has no header row and is skipped", r["file_name"])
-    good_files = status.where(F.coalesce(F.col("header_ok"), F.lit(False))).select("file_name")
-    rows = categorized_statement_rows(bank.join(good_files, "file_name", "left_semi"))
+    unusual = statement_file_status(bank).where(~F.coalesce(F.col("header_ok"), F.lit(False)))
+    unusual.write.mode("error").option("header", True).csv(f"{out}/unusual_headers")
     (
-        rows.repartition("file_name")
+        categorized_statement_rows(bank).repartition("file_name")
         .sortWithinPartitions("file_name", "row_no")
         .write.mode("error")
         .partitionBy("file_name")

@@ -224,39 +224,6 @@ SELECT category, sum(amt) FILTER (WHERE spendby = 'credit') AS credit, sum(amt)
        sum(amt) FILTER (WHERE spendby = 'debit') AS debit, sum(amt) FILTER (WHERE spendby = 'wallet') AS wallet
 FROM cur_txn GROUP BY category"""
 
-MAX_GRID_KINDS = 10_000
-
-
-def state_spendby_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (state, payment kind) pair of the distinct non-null values, zero-filled.
-
-    The transactions are summed per (state, kind) once; the lists of states and kinds
-    come from that small result. The kinds travel as one array (a scalar subquery);
-    its size is checked so a runaway domain fails loudly instead of exploding the grid.
-    """
-    sums = _current(spark, data_dir).groupBy("state", "spendby").agg(*_count_and_sum())
-    kinds = sums.where(F.col("spendby").isNotNull()).select(F.collect_set("spendby").alias("k"))
-    kinds = kinds.select(
-        F.when(F.size("k") <= MAX_GRID_KINDS, F.col("k")).otherwise(F.raise_error(F.lit("too many payment kinds")))
-    ).scalar()
-    states = sums.where(F.col("state").isNotNull()).select("state").distinct()
-    grid = states.select("state", F.explode(kinds).alias("spendby"))
-    out = grid.join(sums, ["state", "spendby"], "left")
-    return out.select(
-        "state",
-        "spendby",
-        F.coalesce("txn_count", F.lit(0)).cast("long").alias("txn_count"),
-        F.coalesce("total_amt", F.lit(0.0)).alias("total_amt"),
-    )
-
-
-STATE_SPENDBY_GRID_SQL = "WITH " + CURRENT_TRANSACTIONS_SQL + """,
-s AS (SELECT DISTINCT state FROM cur_txn WHERE state IS NOT NULL),
-k AS (SELECT DISTINCT spendby FROM cur_txn WHERE spendby IS NOT NULL),
-a AS (SELECT state, spendby, count(*) AS n, sum(amt) AS t FROM cur_txn GROUP BY ALL)
-SELECT s.state, k.spendby, COALESCE(a.n, 0) AS txn_count, COALESCE(a.t, 0.0) AS total_amt
-FROM s CROSS JOIN k LEFT JOIN a ON a.state = s.state AND a.spendby = k.spendby"""
-
 
 def month_slice_compare(
     spark: SparkSession,
@@ -308,8 +275,14 @@ SELECT category AS group_value, count(*) AS txn_count, sum(amt) AS total_amt FRO
 
 
 def txn_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 10) -> DataFrame:
-    """A Bernoulli sample of the feed: each row kept independently with `fraction`."""
-    return transaction_feed(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of the feed: each row kept independently with `fraction`.
+
+    A hash of the row's place (file name and position in the file) and the seed decides, so the
+    same rows stay however the files are split, and repeated rows are decided one by one.
+    """
+    feed = transaction_feed(spark, data_dir)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return feed.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(*FEED_COLUMNS)
 
 
 def txn_amount_quantiles(
@@ -337,23 +310,20 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY amt DESC NULLS LAST, txni
 def top_spenders_ranked(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Customers by exact total spend with rank and dense rank, keeping ranks up to `k`.
 
-    Ranking every customer would need one task; instead the `k`-th largest total
-    is found with a distributed top-k, and only customers at or above it (at most
-    `k` plus ties) are ranked. The per-customer totals (one row per customer) are
-    checkpointed so the transactions are deduplicated once for both passes.
+    Customers are first counted per total, and only the `k` greatest totals are ranked, in
+    one task; customers with those totals take their ranks from that table, however many tie.
     """
     ensure_checkpoint_dir(spark)
     cur = _current(spark, data_dir).where(F.col("custid").isNotNull() & F.col("amt").isNotNull())
     totals = cur.groupBy("custid").agg(
         F.sum(F.col("amt").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total_amt")
     ).checkpoint(eager=True)
-    kth = totals.orderBy(F.col("total_amt").desc()).limit(k).select(F.min("total_amt")).scalar()
-    short = totals.where(F.col("total_amt") >= kth)
+    top = totals.groupBy("total_amt").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("total_amt").desc()).limit(k)
     w = Window.orderBy(F.col("total_amt").desc())
-    ranked = short.select(
-        "custid", "total_amt", F.rank().over(w).cast("int").alias("rnk"), F.dense_rank().over(w).cast("int").alias("dense_rnk")
-    )
-    return ranked.where(F.col("rnk") <= k)
+    before = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = top.select("total_amt", (before + 1).cast("int").alias("rnk"), F.row_number().over(w).cast("int").alias("dense_rnk"))
+    ranked = totals.join(F.broadcast(ranks.where(F.col("rnk") <= k)), "total_amt")
+    return ranked.select("custid", "total_amt", "rnk", "dense_rnk")
 
 
 TOP_SPENDERS_RANKED_SQL = "WITH " + CURRENT_TRANSACTIONS_SQL + """,
@@ -640,26 +610,18 @@ WIDE_COLUMNS = ("sno", "txnid", "txndt", "custid", "fname", "lname", "age", "pro
                 "city", "state", "spendby")
 
 
-HOT_CUSTOMER_ROWS = 1_000_000
-
-
-def customer_txn_wide(spark: SparkSession, data_dir: str, hot_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
-    """Current transactions of known customers with the customer's details, numbered by date.
-
-    A customer with more than `hot_rows` transactions is joined in salted pieces.
-    """
+def customer_txn_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions of known customers with the customer's details, numbered by date."""
     best = best_customer_per_id(good_customers(customer_lines(spark, data_dir))).drop("line_id")
-    wide = joins.denormalize(best, _current(spark, data_dir), "custid", "inner", hot_rows=hot_rows)
+    wide = joins.denormalize(best, _current(spark, data_dir), "custid")
     numbered = windows.row_number_global(wide, [F.col("txndt").asc(), F.col("txnid").asc()], "sno")
     return numbered.select(*WIDE_COLUMNS)
 
 
-def customer_txn_wide_export(
-    spark: SparkSession, data_dir: str, out_path: str | None = None, hot_rows: int = HOT_CUSTOMER_ROWS
-) -> DataFrame:
+def customer_txn_wide_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The wide table written as JSON lines; returns the table as read back."""
     target = out_path or fresh_path(spark, "customer_txn_wide")
-    customer_txn_wide(spark, data_dir, hot_rows).write.mode("error").json(target)
+    customer_txn_wide(spark, data_dir).write.mode("error").json(target)
     log.info("wide customer transactions written to %s", target)
     schema = ", ".join(
         f"{c} {t}" for c, t in (

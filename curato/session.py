@@ -76,3 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in `root` that a job finished writing, in order; none if `root` is absent."""
+    if not path_exists(spark, root):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))

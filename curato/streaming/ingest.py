@@ -9,9 +9,8 @@ skips nor repeats a file. Each micro-batch:
 * quarantines rows with a non-numeric txnid or an invalid MM-dd-yyyy date, with a
   reason, into `quarantine/epoch=<id>` (rewritten whole if the batch is replayed);
 * upserts the rest into the date-partitioned current table
-  (`curato.plans.partitions.upsert_by_date`): only the date partitions whose content
-  changes are rewritten, so a micro-batch costs a scan of the txnid column plus the
-  touched partitions, not a rewrite of the table.
+  (`curato.plans.partitions.upsert_by_date`): only the dates whose content changes are
+  written, and the upsert takes effect in one step, so a stop at any point loses nothing.
 
 The upsert keeps, per txnid, the row landed last; a survivor depends only on the set
 of rows, so a replayed micro-batch changes nothing and the final table equals a
@@ -29,8 +28,7 @@ from pyspark.sql.types import StructType
 
 from curato.functions.dates import parse_date_exact
 from curato.plans.inputs import FEED_COLUMNS, TXN_COLUMNS, txnid_ok
-from curato.plans.partitions import upsert_by_date
-from curato.session import fresh_path, path_exists
+from curato.plans.partitions import date_folders, read_dates, upsert_by_date
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +55,7 @@ def make_upsert(table_dir: str, quarantine_dir: str):
         try:
             valid, bad = split_landed(kept)
             bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}")
-            dates = upsert_by_date(spark, table_dir, valid, fresh_path(spark, f"ingest_stage_{epoch_id}"))
+            dates = upsert_by_date(spark, table_dir, valid)
         finally:
             kept.unpersist()
         log.info("micro-batch %d rewrote %d date partitions", epoch_id, len(dates))
@@ -93,10 +91,7 @@ def ingest_landed_files(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, f"{table_dir}/_SUCCESS"):
-        return spark.createDataFrame([], "txnid bigint, txndt date, custid bigint, amt double, category string, "
-                                         "product string, city string, state string, spendby string")
-    return current_transactions_view(spark.read.parquet(table_dir))
+    return current_transactions_view(read_dates(spark, table_dir, date_folders(spark, table_dir)))
 
 
 def current_transactions_view(table: DataFrame) -> DataFrame:

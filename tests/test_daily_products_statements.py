@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
 from compare import assert_same_rows
@@ -50,9 +53,7 @@ def test_dimension_merge_is_idempotent_and_matches_one_pass(spark, data_dir):
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, state.select(*cols).collect()), key=str)
 
 
-def test_statement_job_reports_a_file_without_header_and_writes_the_others(spark, tmp_path):
-    import os
-
+def test_statement_job_writes_every_file_and_lists_unusual_headers(spark, tmp_path):
     # made-up statement rows: file a.csv is well formed, b.csv lost its header row
     rows = [
         ("a.csv", 1, "Date", "Transaction Details", "Type", "Amount"),
@@ -68,6 +69,40 @@ def test_statement_job_reports_a_file_without_header_and_writes_the_others(spark
         ("a.csv", 2, "Transport"), ("b.csv", 2, "Dining")
     ]
     written = sorted(os.listdir(os.path.join(out, "categorized")))
-    assert "file_name=a.csv" in written and "file_name=b.csv" not in written
+    assert "file_name=a.csv" in written and "file_name=b.csv" in written
+    assert [r.file_name for r in spark.read.option("header", True).csv(f"{out}/unusual_headers").collect()] == ["b.csv"]
     parts = [f for f in os.listdir(os.path.join(out, "categorized", "file_name=a.csv")) if f.endswith(".csv")]
     assert len(parts) == 1
+
+
+# Made-up daily files: the second day's has a column that no earlier file had.
+DAY_ONE = [(1, "a", 1, "custid,fname"), (2, "a", 2, "7,Ann")]
+DAY_TWO = [(3, "b", 1, "custid,email"), (4, "b", 2, "7,ann@example.com"), (5, "b", 3, "8,bo@example.com")]
+
+
+def _land(spark, folder, *days):
+    rows = [(i, f, dt.date(2024, 1, n), no, v) for n, lines in enumerate(days, 1) for i, f, no, v in lines]
+    spark.createDataFrame(rows, "line_id bigint, file_name string, batch_day date, line_no int, value string").write.parquet(f"{folder}/cust_daily_lines.parquet")
+    return str(folder)
+
+
+def test_new_columns_are_kept_and_published_after_each_day(spark, tmp_path):
+    one, two, both = (_land(spark, tmp_path / n, *d) for n, d in (("one", [DAY_ONE]), ("two", [[], DAY_TWO]), ("both", [DAY_ONE, DAY_TWO])))
+    stage = str(tmp_path / "stage")
+    D.customer_schema_evolution_load(spark, one, "evolving_customers", stage)
+    assert spark.table("evolving_customers").columns == ["line_id", "file_name", "batch_day", "custid", "fname"]
+    D.customer_schema_evolution_load(spark, two, "evolving_customers", stage)
+    rows = spark.table("evolving_customers").orderBy("line_id").select("custid", "fname", "email").collect()
+    assert [tuple(r) for r in rows] == [(7, "Ann", None), (7, None, "ann@example.com"), (8, None, "bo@example.com")]
+    assert D.customer_schema_evolution_load(spark, both).count() == 3
+
+
+def test_dimension_store_takes_in_a_new_day(spark, tmp_path):
+    store = str(tmp_path / "store")
+    D.customer_dim_upsert(spark, _land(spark, tmp_path / "one", DAY_ONE), store)
+    both = _land(spark, tmp_path / "both", DAY_ONE, DAY_TWO)
+    want = [(7, "Ann", dt.date(2024, 1, 1), dt.date(2024, 1, 2)), (8, None, dt.date(2024, 1, 2), dt.date(2024, 1, 2))]
+    for _ in range(2):
+        got = D.customer_dim_upsert(spark, both, store).orderBy("custid").select("custid", "fname", "first_day", "last_day")
+        assert [tuple(r) for r in got.collect()] == want
+        assert len(os.listdir(store)) == 2

@@ -201,11 +201,11 @@ def test_sql_view_chain_and_bound_identifier(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skewed_join_equals_plain_join(spark, how):
+def test_salted_join_equals_plain_join(spark, how):
     # made-up fact: key 1 is hot, key 3 has no dimension row, one null key
     fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (3, 101), (None, 102)], "k int, v int")
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
-    got = joins.join_skewed(fact, dim, "k", how, hot_rows=10, buckets=4)
+    got = joins.join_salted(fact, dim, "k", how, pieces=4)
     want = fact.join(dim, "k", how)
     assert sorted(map(tuple, got.select("k", "v", "name").collect()), key=str) == sorted(
         map(tuple, want.select("k", "v", "name").collect()), key=str

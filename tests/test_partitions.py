@@ -1,11 +1,11 @@
-"""The date-partitioned current table: upserts touch only changed dates and are idempotent."""
+"""The date-partitioned current table: upserts write only changed dates and survive a stop."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from curato.plans import partitions as P
 
@@ -19,44 +19,57 @@ def _feed(spark, rows):
     return P.valid_landed_rows(spark.createDataFrame(data, COLS))
 
 
-def _files(table):
-    out = {}
-    for d in sorted(os.listdir(table)):
-        if d.startswith("txndt="):
-            out[d] = sorted(f for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet"))
-    return out
+def _rows(spark, table):
+    rows = P.read_dates(spark, table, P.date_folders(spark, table)).collect()
+    return sorted((r._txnid, r.txndt, r.amt) for r in rows)
 
 
-def test_upsert_rewrites_only_changed_dates_and_is_idempotent(spark, tmp_path):
+FIRST = [("1", "01-01-2024", 10.0, 2), ("2", "01-02-2024", 20.0, 2), ("3", "01-03-2024", 30.0, 2)]
+MOVED = [("2", "01-05-2024", 25.0, 4)]
+AFTER = [(1, dt.date(2024, 1, 1), 10.0), (2, dt.date(2024, 1, 5), 25.0), (3, dt.date(2024, 1, 3), 30.0)]
+
+
+def test_upsert_writes_only_changed_dates_and_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "t")
-    P.upsert_by_date(spark, table, _feed(spark, [("1", "01-01-2024", 10.0, 2), ("2", "01-02-2024", 20.0, 2),
-                                                 ("3", "01-03-2024", 30.0, 2)]), str(tmp_path / "s1"))
-    before = _files(table)
-    # txn 2 is corrected and moves from Jan 2 to Jan 5; Jan 1 and Jan 3 must keep their files
-    touched = P.upsert_by_date(spark, table, _feed(spark, [("2", "01-05-2024", 25.0, 4)]), str(tmp_path / "s2"))
-    assert sorted(touched) == [dt.date(2024, 1, 2), dt.date(2024, 1, 5)]
-    after = _files(table)
-    assert after["txndt=2024-01-01"] == before["txndt=2024-01-01"]
-    assert after["txndt=2024-01-03"] == before["txndt=2024-01-03"]
-    assert "txndt=2024-01-02" not in after
-    rows = sorted((r._txnid, r.txndt, r.amt) for r in spark.read.parquet(table).collect())
-    assert rows == [(1, dt.date(2024, 1, 1), 10.0), (2, dt.date(2024, 1, 5), 25.0), (3, dt.date(2024, 1, 3), 30.0)]
-    again = P.upsert_by_date(spark, table, _feed(spark, [("2", "01-05-2024", 25.0, 4)]), str(tmp_path / "s3"))
-    assert again == [] and _files(table) == after
+    assert P.upsert_by_date(spark, table, _feed(spark, [])) == []
+    P.upsert_by_date(spark, table, _feed(spark, FIRST))
+    before = P.date_folders(spark, table)
+    assert P.upsert_by_date(spark, table, _feed(spark, MOVED)) == [dt.date(2024, 1, 2), dt.date(2024, 1, 5)]
+    after = P.date_folders(spark, table)
+    assert {d: after.get(d) == f for d, f in before.items()} == {dt.date(2024, 1, 1): True, dt.date(2024, 1, 2): False, dt.date(2024, 1, 3): True}
+    assert _rows(spark, table) == AFTER
+    assert P.upsert_by_date(spark, table, _feed(spark, MOVED)) == []
     # a version landed before the stored one never replaces it
-    stale = P.upsert_by_date(spark, table, _feed(spark, [("3", "01-03-2024", 99.0, 1)]), str(tmp_path / "s4"))
-    assert stale == [] and _files(table) == after
+    assert P.upsert_by_date(spark, table, _feed(spark, [("3", "01-03-2024", 99.0, 1)])) == []
+    assert P.date_folders(spark, table) == after
+
+
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_upsert_stopped_after_any_write_can_be_replayed(spark, tmp_path, monkeypatch, step):
+    """The three writes are the changes, the new dates and the log entry."""
+    table = str(tmp_path / "t")
+    P.upsert_by_date(spark, table, _feed(spark, FIRST))
+    before, writes, write = _rows(spark, table), [], DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        writes.append(path)
+        if len(writes) == step:
+            raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            P.upsert_by_date(spark, table, _feed(spark, MOVED))
+    assert _rows(spark, table) == (AFTER if step == 3 else before)
+    P.upsert_by_date(spark, table, _feed(spark, MOVED))
+    assert _rows(spark, table) == AFTER
 
 
-def test_upsert_in_any_grouping_equals_one_backfill(spark, tmp_path):
+def test_upsert_in_any_grouping_equals_one_load(spark, tmp_path):
     rows = [("1", "01-01-2024", 10.0, 1), ("1", "01-01-2024", 11.0, 2), ("2", "01-02-2024", None, 2),
             ("2", "01-06-2024", 5.0, 3), ("3", "01-03-2024", 1.0, 3), ("1", "01-07-2024", 3.0, 3)]
-    one = str(tmp_path / "one")
-    P.backfill(spark, _feed(spark, rows), one)
-    step = str(tmp_path / "step")
-    for i, r in enumerate(rows):
-        P.upsert_by_date(spark, step, _feed(spark, [r]), str(tmp_path / f"st{i}"))
-    cols = ["_txnid", "txndt", "amt", "landed_at"]
-    assert sorted(map(tuple, spark.read.parquet(one).select(*cols).collect()), key=str) == sorted(
-        map(tuple, spark.read.parquet(step).select(*cols).collect()), key=str
-    )
+    P.upsert_by_date(spark, str(tmp_path / "one"), _feed(spark, rows))
+    for r in rows:
+        P.upsert_by_date(spark, str(tmp_path / "step"), _feed(spark, [r]))
+    assert _rows(spark, str(tmp_path / "one")) == _rows(spark, str(tmp_path / "step"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ CASES = [
     (T.txn_rollup_state_city, T.TXN_ROLLUP_STATE_CITY_SQL),
     (T.txn_cube_category_spendby, T.TXN_CUBE_CATEGORY_SPENDBY_SQL),
     (T.txn_pivot_spendby, T.TXN_PIVOT_SPENDBY_SQL),
-    (T.state_spendby_grid, T.STATE_SPENDBY_GRID_SQL),
     (T.month_slice_compare, T.MONTH_SLICE_COMPARE_SQL),
     (T.txn_total_by_chosen_column, T.TXN_TOTAL_BY_CHOSEN_COLUMN_SQL),
     (T.top_txns_overall, T.TOP_TXNS_OVERALL_SQL),
@@ -51,7 +52,20 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same_rows([tuple(r) for r in got.collect()], want.fetchall())
 
 
-def test_wide_export_is_unchanged_when_hot_customers_are_salted(spark, data_dir):
-    got = T.customer_txn_wide_export(spark, data_dir, hot_rows=20)
-    want = duck_for(data_dir).execute(T.CUSTOMER_TXN_WIDE_EXPORT_SQL)
-    assert_same_rows([tuple(r) for r in got.collect()], want.fetchall())
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
+    whole = sorted(map(str, T.txn_sample(spark, data_dir).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert sorted(map(str, T.txn_sample(spark, data_dir).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_ranking_keeps_all_that_tie(spark, tmp_path):
+    # made-up feed: 15 customers share the greatest total, one comes after them
+    rows = [(str(i), "12-01-2024", i, 50.0 if i < 15 else 7.0, "c", "p", "x", "s", "cash", "f", datetime.datetime(2024, 12, 2)) for i in range(16)]
+    spark.createDataFrame(rows, "txnid string, dt string, custid bigint, amt double, category string, product string, city string, "
+                                "state string, spendby string, src_file string, landed_at timestamp_ntz").write.parquet(str(tmp_path / "txn_feed.parquet"))
+    got = T.top_spenders_ranked(spark, str(tmp_path)).collect()
+    assert sorted(r.custid for r in got) == list(range(15)) and {(r.rnk, r.dense_rnk) for r in got} == {(1, 1)}
