@@ -237,7 +237,10 @@ def purchase_trend(
 def validity_ranges(
     df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str] = (), end: str = "end_dt"
 ) -> DataFrame:
-    """End date of each version: the day before the next version's start; null for the last."""
+    """End date of each version: the day before the next version's start; null for the last.
+
+    The next start comes from `neighbours`, so a key with very many versions is spread over tasks.
+    """
     order = [F.col(start).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in tiebreak]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.date_sub(F.lead(start).over(w), 1))
+    ended = neighbours(df, keys, order, [start]).withColumn(end, F.date_sub(F.col(f"next_{start}"), 1))
+    return ended.select(*df.columns, end)

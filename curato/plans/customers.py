@@ -28,6 +28,34 @@ from curato.session import fresh_path
 log = logging.getLogger(__name__)
 
 
+# ------------------------------------------------------------------ suspect rows
+
+def customer_suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-field lines to look at before loading: a missing value, a blank profession or letters in the id."""
+    fields = with_csv_fields(customer_lines(spark, data_dir)).where(F.size("_f") == 5)
+    values = F.transform("_f", blank_to_null)
+    custid, prof = F.get(values, 0), F.get(values, 4)
+    checked = fields.select(
+        "line_id",
+        "file_name",
+        custid.alias("custid"),
+        F.size(F.filter(values, lambda v: v.isNull())).alias("null_fields"),
+        F.coalesce(prof.rlike(r"^ *\z"), F.lit(True)).alias("blank_prof"),
+        F.coalesce(F.upper(custid) != F.lower(custid), F.lit(False)).alias("letters_in_id"),
+    )
+    return checked.where((F.col("null_fields") > 0) | F.col("blank_prof") | F.col("letters_in_id"))
+
+
+CUSTOMER_SUSPECT_ROWS_SQL = "WITH " + CUSTOMER_FIELDS_SQL + """,
+v AS (SELECT line_id, file_name, list_transform(f, lambda x: NULLIF(x, '')) AS f
+      FROM cust_fields JOIN cust_lines USING (line_id) WHERE len(f) = 5)
+SELECT * FROM (
+  SELECT line_id, file_name, f[1] AS custid, CAST(5 - list_count(f) AS INTEGER) AS null_fields,
+         f[5] IS NULL OR replace(f[5], ' ', '') = '' AS blank_prof,
+         COALESCE(upper(f[1]) <> lower(f[1]), false) AS letters_in_id FROM v)
+WHERE null_fields > 0 OR blank_prof OR letters_in_id"""
+
+
 # ------------------------------------------------------------------ bands and describe
 
 def customer_age_bands(spark: SparkSession, data_dir: str, bands=None) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.text import blank_to_null, digits_only, split_plain
+from curato.operators import windows
 from curato.plans.inputs import typed_daily_records
 from curato.session import committed_versions, fresh_path, read_table, unique_table_name
 
@@ -51,27 +52,26 @@ def customer_profession_history(spark: SparkSession, data_dir: str) -> DataFrame
     """Versions of each customer's profession with validity start and end days.
 
     Consecutive records (by batch_day, then line_id) with an equal profession, null
-    equal to null, form one version: gaps and islands with `lag` and a running sum.
+    equal to null, form one version. Neighbours and numbers come from range-partitioned
+    rows, so a customer with a very long history is spread over tasks.
     """
     recs = typed_daily_records(spark, data_dir).select(
         "custid", "batch_day", "line_id", blank_to_null(F.trim(F.col("prof"))).alias("prof")
     )
-    w = Window.partitionBy("custid").orderBy("batch_day", "line_id")
-    starts = recs.withColumn(
-        "_new", F.when(F.lag(F.lit(1)).over(w).isNull(), 1).when(
-            F.col("prof").eqNullSafe(F.lag("prof").over(w)), 0
-        ).otherwise(1)
+    order = [F.col("batch_day").asc(), F.col("line_id").asc()]
+    linked = windows.neighbours(recs, ["custid"], order, ["prof"])
+    starts = linked.where(~F.col("_has_prev") | ~F.col("prof").eqNullSafe(F.col("prev_prof"))).select(
+        "custid", "batch_day", "line_id", "prof"
     )
-    running = Window.partitionBy("custid").orderBy("batch_day", "line_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    versions = starts.withColumn("version", F.sum("_new").over(running).cast("int"))
-    spans = versions.groupBy("custid", "version").agg(
-        F.first("prof", ignorenulls=False).alias("prof"), F.min("batch_day").alias("valid_from")
-    )
-    nxt = Window.partitionBy("custid").orderBy("version")
-    return spans.select(
-        "custid", "version", "prof", "valid_from", F.date_sub(F.lead("valid_from").over(nxt), 1).alias("valid_to")
+    followed = windows.neighbours(starts, ["custid"], order, ["batch_day"])
+    numbered = windows.row_number_global(followed, [F.col("custid").asc(), *order], col="n")
+    first = numbered.groupBy("custid").agg(F.min("n").alias("first_n"))
+    return numbered.join(first, "custid").select(
+        "custid",
+        (F.col("n") - F.col("first_n") + 1).cast("int").alias("version"),
+        "prof",
+        F.col("batch_day").alias("valid_from"),
+        F.date_sub("next_batch_day", 1).alias("valid_to"),
     )
 
 
