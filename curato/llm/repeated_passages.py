@@ -3,9 +3,10 @@
 A window of `width` successive words is an edge of a de Bruijn graph, from its first words
 to its last. Following a text, successive edges that share the same least short word
 sequence (their node) are compacted into one path, which is the row that Spark moves.
-Paths of all documents meet at their node, where each edge finds the first document that
-has it. What an edge repeats comes back as source coordinates (document, first word,
-edges), joined again, and is cut from the text at exactly those words.
+Paths of all documents meet at their node, where each edge finds the nearest earlier
+document that seems to have it, going by 64-bit hashes. Both places are source coordinates
+(document, first word, edges). The earlier document sends the words that stand there, and
+the later one loses its passage only where it has the very same words.
 """
 
 from __future__ import annotations
@@ -19,12 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm.words import gram_hashes, mix, slices, split_words
+from curato.llm.words import gram_hashes, slices, split_words, word_numbers
 from curato.session import read_table
 
 _NODE = 5
-_PATH = "node long, doc_id long, text_key long, start int, edges int, codes binary"
-_SPAN = "doc_id long, text_key long, start int, edges int"
+#: `place` is the text's key and the first word, in 32 bits each. `codes` has 64 bits per
+#: edge, or only the number of edges, in 32 bits, if they are settled.
+_PATH = "node int, doc_id long, place long, codes binary"
+#: A span and where an earlier document should have it. Spans that are already confirmed
+#: name their own document, and -1 as the place.
+_SPAN = "doc_id long, text_key int, start int, edges int, in_doc long, in_key int, at int"
+_CONFIRMED = "doc_id long, text_key int, start int, edges int, words binary"
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,15 +46,6 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
 
 
-def _first_of(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each code the smallest document among its equals."""
-    order = np.argsort(codes, kind="stable")
-    new = np.flatnonzero(np.r_[True, codes[order][1:] != codes[order][:-1]]) if len(order) else order
-    out = np.empty_like(doc)
-    out[order] = np.repeat(np.minimum.reduceat(doc[order], new), np.diff(np.r_[new, len(order)])) if len(order) else doc
-    return out
-
-
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and length of the runs in which every key stays the same."""
     if not len(keys[0]):
@@ -53,20 +54,47 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.diff(np.r_[begin, len(keys[0])])
 
 
+def _earlier(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each code the place of its equal in the nearest earlier document, or -1.
+
+    Equal codes must come in the order of their documents. Several equals in one document
+    are paired in turn with those of the earlier one, so that whole passages stay aligned.
+    """
+    out = np.full(len(codes), -1)
+    order = np.argsort(codes, kind="stable")
+    begin, length = _runs(codes[order], doc[order])
+    follows = np.zeros(len(begin), bool)
+    follows[1:] = codes[order[begin[1:]]] == codes[order[begin[:-1]]]
+    run = np.repeat(np.arange(len(begin)), length)
+    at = np.flatnonzero(follows[run])
+    run = run[at]
+    out[order[at]] = order[begin[run - 1] + np.minimum(at - begin[run], length[run - 1] - 1)]
+    return out
+
+
 def _binary(codes: np.ndarray, begin: np.ndarray, length: np.ndarray) -> pa.Array:
-    """One binary value per run of adjoining 32-bit codes."""
+    """One binary value per run of adjoining codes."""
     offsets = np.r_[begin, begin[-1:] + length[-1:]] if len(begin) else np.zeros(1, np.int64)
-    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer((offsets * 4).astype(np.int32).tobytes()), pa.py_buffer(codes.tobytes())])
+    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer((offsets * codes.itemsize).astype(np.int32).tobytes()), pa.py_buffer(codes.tobytes())])
+
+
+def _unpacked(codes: pa.Array, kind: type) -> np.ndarray:
+    """The codes of all binary values in a row."""
+    offsets = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
+    return np.frombuffer(codes.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(kind)
 
 
 def paths(docs: DataFrame, width: int) -> DataFrame:
     """The compacted paths of all texts. Edges that a smaller document of the same slice
-    of texts has too are settled there and then; they travel as coordinates without codes."""
+    of texts has too, word for word, are settled there and then; they travel as coordinates
+    without codes."""
 
     def compacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column(2), 4 << 20):
-                ids, keys = (batch.column(i).slice(at, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+                ids, keys = (batch.column(i).slice(at, len(texts)).to_numpy() for i in (0, 1))
+                order = np.argsort(ids, kind="stable")
+                ids, keys, texts = ids[order], keys[order], texts.take(pa.array(order))
                 w = split_words(texts)
                 edge = gram_hashes(w.hash, width)
                 if not len(edge):
@@ -75,60 +103,98 @@ def paths(docs: DataFrame, width: int) -> DataFrame:
                 node = _least(gram_hashes(w.hash, _NODE), width - _NODE + 1)[inside]
                 edge, row = edge[inside], w.doc[inside]
                 start = inside - w.first[row]
-                doc = ids[row]
-                known = _first_of(edge, doc) < doc
+                earlier = _earlier(edge, ids[row])
+                known = earlier >= 0
+                if known.any():
+                    word, here, there = word_numbers(texts, w), inside[known], inside[earlier[known]]
+                    known[known] = np.logical_and.reduce([word[here + i] == word[there + i] for i in range(width)])
                 for part, codes in ((known, False), (~known, True)):
                     pick = np.flatnonzero(part)
                     begin, length = _runs(row[pick], start[pick] - np.arange(len(pick)), *([node[pick]] if codes else []))
                     head = pick[begin]
-                    packed = _binary(edge[pick].astype(np.uint32), begin, length) if codes else pa.nulls(len(head), pa.binary())
-                    columns = [node[head].view(np.int64), doc[head], keys[row[head]], start[head].astype(np.int32), length.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), packed], ["node", "doc_id", "text_key", "start", "edges", "codes"])
+                    packed = _binary(edge[pick], begin, length) if codes else _binary(length.astype(np.int32), np.arange(len(head)), np.ones(len(head), np.int64))
+                    columns = [(node[head] >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[row[head]], keys[row[head]].astype(np.int64) << 32 | start[head]]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), packed], _names(_PATH))
 
     texts = docs.where("doc_id is not null and text is not null")
-    return texts.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(compacted, _PATH)
+    return texts.select(F.col("doc_id").cast("long"), F.hash("text"), "text").mapInArrow(compacted, _PATH)
 
 
 def repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
-    """Runs of edges that a document with a smaller doc_id has too: doc_id, text_key, start, edges."""
+    """Runs of edges that a document with a smaller doc_id seems to have too, and where it has them."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by node, then document. Of the node that a batch ends in, the edges
-        # seen so far and their first documents are carried over.
-        last, seen, owner = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Rows come by node, then document. Of the node that a batch ends in, the last place
+        # of each edge is carried over, and the one before it in an earlier document.
+        last, held = None, None
         for batch in batches:
-            settled = pa.compute.is_null(batch.column(5))
-            yield batch.filter(settled).select(["doc_id", "text_key", "start", "edges"])
-            batch = batch.filter(pa.compute.invert(settled))
-            if not batch.num_rows:
+            size = pa.compute.binary_length(batch.column(3)).to_numpy()
+            for settled in (True, False):
+                part = batch.filter(pa.array((size == 4) == settled))
+                if not part.num_rows:
+                    continue
+                node, doc, place = (part.column(i).to_numpy() for i in range(3))
+                key, start = (place >> 32).astype(np.int32), place.astype(np.int32)
+                if settled:
+                    columns = [doc, key, start, _unpacked(part.column(3), np.int32), doc, key, np.full(len(doc), -1, np.int32)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], _names(_SPAN))
+            if size.max(initial=0) <= 4:
                 continue
-            node, doc, key, start, length = (batch.column(i).to_numpy() for i in range(5))
-            codes = batch.column(5)
-            data = np.frombuffer(codes.buffers()[2], np.uint32)
-            begin = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset] // 4
-            data = data[begin : begin + int(length.sum())].astype(np.uint64)
+            length = size[size != 4] // 8
             row = np.repeat(np.arange(len(node)), length)
-            full = mix(node[row].view(np.uint64) + data * np.uint64(0x9E3779B97F4A7C15))
-            before = len(seen) if last == node[0] else 0
-            first = _first_of(np.r_[seen[:before], full], np.r_[owner[:before], doc[row]])[before:]
-            pick = np.flatnonzero(first < doc[row])
-            head, count = _runs(row[pick], pick - np.arange(len(pick)))
-            at = pick[head]
-            offset = at - (np.cumsum(length) - length)[row[at]]
-            columns = [doc[row[at]], key[row[at]], (start[row[at]] + offset).astype(np.int32), count.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "text_key", "start", "edges"])
-            tail = node[row] == node[-1]
-            if last == node[-1]:
-                seen, at = np.unique(np.r_[seen, full[tail]], return_index=True)
-                owner = np.r_[owner, first[tail]][at]
-            else:
-                seen, at = np.unique(full[tail], return_index=True)
-                owner = first[tail][at]
-            last = node[-1]
+            edge = _unpacked(part.column(3), np.uint64)
+            place = (start[row] + np.arange(len(row)) - (np.cumsum(length) - length)[row]).astype(np.int32)
+            own = (edge, doc[row], key[row], place)
+            old = len(held[0]) if last == node[0] else 0
+            edge, doc, key, place = (np.r_[h, o] for h, o in zip(held, own)) if old else own
+            earlier = _earlier(edge, doc)
+            pick = old + np.flatnonzero(earlier[old:] >= 0)
+            there = earlier[pick]
+            head, count = _runs(row[pick - old], pick - np.arange(len(pick)), doc[there], key[there], place[there] - place[pick])
+            here, there = pick[head], there[head]
+            columns = [doc[here], key[here], place[here], count.astype(np.int32), doc[there], key[there], place[there]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], _names(_SPAN))
+            tail = np.flatnonzero(np.r_[np.full(old, node[0] == node[-1]), node[row] == node[-1]])[::-1]
+            final = tail[np.unique(edge[tail], return_index=True)[1]]
+            keep = np.r_[earlier[final][earlier[final] >= 0], final]
+            last, held = node[-1], (edge[keep], doc[keep], key[keep], place[keep])
 
     return paths(docs, width).repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(repeated, _SPAN)
 
 
+def _with_words(texts: DataFrame, spans: DataFrame, width: int) -> DataFrame:
+    """Each span with the words that the earlier document has there; null if already confirmed.
+
+    Spans that adjoin in both documents are joined. As every document asks the nearest
+    earlier one, a passage that many documents share burdens none of them.
+    """
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part, rows = batch.slice(first, 256), []
+                for id_, text, asked in zip(*part.columns):
+                    if not id_.is_valid:
+                        continue
+                    words = text.as_py().encode().split()
+                    doc, key, start, edges, at = (asked.values.field(i).to_numpy() for i in range(5))
+                    shift = np.where(at < 0, -1 << 40, at.astype(np.int64) - start)
+                    order = np.lexsort((start, shift, key, doc))
+                    doc, key, start, shift, at, end = (x[order] for x in (doc, key, start, shift, at, start + edges))
+                    new = np.logical_or.reduce([x[1:] != x[:-1] for x in (doc, key, shift)] + [start[1:] > end[:-1]])
+                    head = np.flatnonzero(np.r_[True, new])
+                    size = np.maximum.reduceat(end, head) - start[head]
+                    for d, k, s, n, a in zip(*(x.tolist() for x in (doc[head], key[head], start[head], size, at[head]))):
+                        rows.append((d, k, s, n, b" ".join(words[a : a + n + width - 1]) if a >= 0 else None))
+                if rows:
+                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], _names(_CONFIRMED))
+
+    asked = spans.groupBy(F.col("in_doc").alias("id"), F.col("in_key").alias("text_key")).agg(
+        F.collect_set(F.struct("doc_id", "text_key", "start", "edges", "at")).alias("asked"))
+    return texts.join(asked, ["id", "text_key"]).select("doc_id", "text", "asked").mapInArrow(told, _CONFIRMED)
+
+
 def remove_repeated(docs: DataFrame, width: int = 13, keep: bool = True) -> DataFrame:
     """doc_id, n_words, n_removed, the kept words' digest and, with `keep`, the kept words as `kept`.
 
@@ -138,30 +204,39 @@ def remove_repeated(docs: DataFrame, width: int = 13, keep: bool = True) -> Data
     than each other, so repeated rows stay alike. Other columns are not read.
     """
 
+    def same_words(words: list[bytes], spans: pa.StructArray) -> Iterator[tuple[int, int]]:
+        for begin, edges, there in zip(*(spans.field(i).to_pylist() for i in range(3))):
+            if there is None or b" ".join(words[begin : begin + edges + width - 1]) == there:
+                yield begin, edges
+            else:
+                other = there.split()
+                yield from ((begin + i, 1) for i in range(edges) if words[begin + i : begin + i + width] == other[i : i + width])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
-                for text, spans in zip(part.column(1), part.column(2)):
+                for id_, text, spans in zip(*part.columns):
                     words = (text.as_py() or "").encode().split()
                     total = len(words)
-                    if spans.is_valid:
-                        found = spans.values
-                        begin, edges = (found.field(i).to_numpy() for i in (0, 1))
+                    if spans.is_valid and id_.is_valid:
                         depth = np.zeros(total + 1, np.int64)
-                        np.add.at(depth, begin, 1)
-                        np.add.at(depth, begin + edges + width - 1, -1)
+                        for begin, edges in same_words(words, spans.values):
+                            depth[begin] += 1
+                            depth[begin + edges + width - 1] -= 1
                         words = list(compress(words, np.cumsum(depth[:-1]) == 0))
                     kept = b" ".join(words)
                     rows.append((total, total - len(words), hashlib.sha256(kept).hexdigest(), *([kept.decode()] if keep else [])))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
-    spans = repeated_spans(docs, width).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # Neither key is ever null, so both joins read the same shuffled texts.
+    texts = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.hash("text").alias("text_key"))
+    spans = _with_words(texts, repeated_spans(docs, width), width).groupBy(F.col("doc_id").alias("id"), "text_key").agg(
+        F.collect_set(F.struct("start", "edges", "words")).alias("spans"))
     names = ["doc_id", "n_words", "n_removed", "kept_sha256", *(["kept"] if keep else [])]
     kinds = [docs.schema["doc_id"].dataType.simpleString(), "long", "long", "string", "string"]
-    joined = texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    joined = texts.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 

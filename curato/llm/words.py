@@ -100,6 +100,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(h, doc, start - offsets[doc], end - offsets[doc], first)
 
 
+def word_numbers(texts: pa.Array, words: Words) -> np.ndarray:
+    """A number for each of the `words` of `texts`, the same for equal words only."""
+    data, _ = text_bytes(texts)
+    offsets = np.r_[0, np.cumsum(words.end - words.start)]
+    values = pa.Array.from_buffers(pa.large_binary(), len(words.hash), [None, pa.py_buffer(offsets), pa.py_buffer(data[~_SPACE[data]])])
+    return values.dictionary_encode().indices.to_numpy()
+
+
 def gram_hashes(h: np.ndarray, n: int) -> np.ndarray:
     """The hash of each run of `n` successive word hashes; runs may span texts."""
     if len(h) < n:

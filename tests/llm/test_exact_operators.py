@@ -9,10 +9,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curato.llm import bpe, fingerprints, mixing, near_duplicates, pii, repeated_passages, sharding, token_counts
+from curato.llm import bpe, fingerprints, mixing, near_duplicates, pii, repeated_passages, sharding, token_counts, words
 from curato.session import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +83,24 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_passages_with_like_hashes_are_no_repeats(spark):
+    """Made-up windows of 13 words around the same five, of which two share half of their hash."""
+    rng = np.random.default_rng(6)
+    names = np.array([f"w{i}" for i in range(3000)])
+    value = words.split_words(pa.array([" ".join(names)])).hash
+    fives = rng.integers(0, 3000, (200_000, 5))
+    common = fives[np.argmin([words.gram_hashes(value[f], 5)[0] for f in fives])]
+    drawn = rng.integers(0, 3000, (400_000, 13))
+    drawn[:, 4:9] = common
+    codes = words.gram_hashes(value[drawn].ravel(), 13)[::13].astype(np.uint32)
+    order = np.argsort(codes, kind="stable")
+    twins = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    assert len(twins) > 5
+    pairs = [" ".join(names[drawn[order[t + i]]]) for t in twins for i in (0, 1)]
+    got = repeated_passages.remove_repeated(spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string"))
+    assert got.where("n_removed > 0").count() == 0
+
+
 def test_near_duplicates(docs, rows, empty):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
