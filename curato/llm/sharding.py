@@ -1,56 +1,94 @@
 """Spread documents over shards of equal row counts, keeping linked documents together.
 
-Documents with equal texts are linked. Each starts in a shard drawn from its id. In every
-round the members of a group move to the shard that already holds most of the group, as
-far as that shard's quota of linked documents has room. Documents without links then fill
-what the quotas leave open, so all counts come out at most one apart. The rounds work on
-counts per group and shard, a small table, and never on texts.
+Documents with equal texts are linked. Each starts in a shard drawn from its id, and a group
+gathers in the shard that holds most of it. As equal texts are all linked with each other, one
+round settles that: in a second one no document would move. Where a shard has no room for a
+group, the group goes on to another that has. Documents without links then fill what is
+left, so all counts come out at most one apart. Only counts are planned, never texts.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.llm.staging import staged
 from curato.operators.windows import row_number_global
 from curato.session import read_table
 
-_BINS = 1024
+#: Groups of over 1 / _LARGE of a shard are placed one by one, smaller ones in `_BINS` lots per shard.
+_LARGE, _BINS = 8, 256
 
 
 def _pick(values: list[int], at: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), (at + 1).cast("int"))
+    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), at.cast("int"))
+
+
+def gather(groups: DataFrame, quota: int) -> DataFrame:
+    """Give rows of (link, origin, n) the `home` of their group, the shard where most of it
+    starts, and its `lot`, which is 0 for a large group."""
+    leader = groups.groupBy("link").agg(
+        F.max(F.struct("n", F.xxhash64("link", "origin"), "origin"))["origin"].alias("home"), F.sum("n").alias("all"))
+    lot = F.when(F.col("all") * _LARGE > quota, 0).otherwise(F.pmod(F.xxhash64("link", F.lit(1)), F.lit(_BINS)) + 1)
+    return groups.join(leader.where("all > 1").select("link", "home", lot.cast("int").alias("lot")), "link")
 
 
-def propagate(groups: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """Move rows of (link, origin, shard, n) towards their group's leading shard.
+def plan(lots: list[tuple[int, int, bool]], quota: list[int]) -> list[tuple[int, int, int]]:
+    """Place lots of (home, rows, large), given in the order of their rows, into shards with room
+    for `quota` rows. Returns (first row, shard, first slot) of each run of rows.
 
-    A shard takes in rows while its linked documents stay within `quota`; rows are admitted
-    in the order of a hash, by `_BINS` bins, whose counts are the only data that one task orders.
+    A lot is only divided if no shard has room for all of it, and then fills one shard after
+    another. Each division fills a shard, so there are fewer of them than shards. Rows whose
+    home is no shard come last and fill all gaps.
     """
-    for turn in range(rounds):
-        load = {r.shard: r.n for r in groups.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [quota - load.get(s, 0) for s in range(shards)]
-        held = groups.groupBy("link", "shard").agg(F.sum("n").alias("held"))
-        # A full shard can keep what it has but attracts nothing more.
-        best = held.where(_pick(room, F.col("shard")) > 0).groupBy("link").agg(
-            F.max(F.struct("held", F.xxhash64("link", "shard").alias("tie"), F.col("shard").alias("goal"))).alias("best"))
-        bin_ = F.pmod(F.xxhash64("link", "origin", F.lit(turn)), F.lit(_BINS))
-        wish = groups.join(best, "link", "left").select(
-            "link", "origin", "shard", "n", F.coalesce("best.goal", "shard").alias("goal"), bin_.alias("bin"))
-        moving = wish.where(F.col("goal") != F.col("shard")).groupBy("goal", "bin").agg(F.sum("n").alias("asked"))
-        upto = Window.partitionBy("goal").orderBy("bin")
-        admitted = moving.withColumn("upto", F.sum("asked").over(upto)).where(F.col("upto") <= _pick(room, F.col("goal")))
-        moved = wish.join(admitted.select("goal", "bin", F.lit(True).alias("ok")), ["goal", "bin"], "left")
-        goal = F.when(F.col("ok"), F.col("goal")).otherwise(F.col("shard"))
-        groups = staged(moved.select("link", "origin", goal.alias("shard"), "n"), "shards")
-    return groups
-
-
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 5) -> DataFrame:
+    room, parts, begin = list(quota), [], 0
+    waiting = []
+    for home, n, large in lots:
+        waiting.append((home == len(quota), not large, -n if large else 0, begin, home, n))
+        begin += n
+
+    def put(at: int, shard: int, n: int) -> None:
+        parts.append((at, shard, n))
+        room[shard] -= n
+
+    def roomiest() -> int:
+        return max(range(len(room)), key=room.__getitem__)
+
+    def divide(at: int, n: int) -> None:
+        while n:
+            goal = roomiest()
+            took = min(n, room[goal])
+            put(at, goal, took)
+            at, n = at + took, n - took
+
+    moving = []
+    for single, small, _, at, home, n in sorted(waiting):
+        if not single and room[home] >= n:
+            put(at, home, n)
+        elif small:
+            moving.append((at, n, single))
+        else:
+            divide(at, n)
+    divided, goal = [], 0
+    for at, n, single in moving:
+        if room[goal] < n:
+            goal = roomiest()
+        if single or room[goal] < n:
+            divided.append((at, n))
+        else:
+            put(at, goal, n)
+    for at, n in divided:
+        divide(at, n)
+
+    used, runs = [0] * len(quota), []
+    for at, shard, n in sorted(parts):
+        if not runs or runs[-1][1] != shard:
+            runs.append((at, shard, used[shard]))
+        used[shard] += n
+    return runs or [(0, 0, 0)]
+
+
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """doc_id, size, text_crc32, law ('rows'), shard, slot and grown_shard (null under this law).
 
     Size is the text's UTF-8 bytes plus 8. Null and empty texts are linked with nothing and
@@ -64,32 +102,23 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 5) -> DataF
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("origin"),
     ), "sizes")
     total = rows.count()
-    groups = rows.where("link is not null").groupBy("link", "origin").agg(F.count(F.lit(1)).alias("n"))
-    several = groups.groupBy("link").agg(F.sum("n").alias("all")).where("all > 1").select("link")
-    linked = staged(groups.join(several, "link").select("link", "origin", F.col("origin").alias("shard"), "n"), "links")
-    placed = propagate(linked, shards, total // shards, rounds)
-    rows = rows.join(placed.select("link", "origin", F.col("shard").alias("home")), ["link", "origin"], "left")
-
-    counts = {r.home: r["count"] for r in rows.groupBy("home").count().collect()}
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    held = [counts.get(s, 0) for s in range(shards)]
-    kept = [min(h, q) for h, q in zip(held, quota)]
-    before = [0, *accumulate(held)]
-    over = [0, *accumulate(h - k for h, k in zip(held, kept))]
-    gaps = [0, *accumulate(q - k for q, k in zip(quota, kept))]
-
-    order = [F.coalesce("home", F.lit(shards)), F.col("link"), F.col("doc_id"), F.col("text_crc32"), F.col("size")]
-    sized = row_number_global(rows, order, col="at", start=0)
-    home = F.coalesce("home", F.lit(shards))
-    rank = F.col("at") - _pick(before, home)
-    stays = rank < _pick([*kept, 0], home)
-    filler = rank - _pick([*kept, 0], home) + _pick(over, home)
-    gap = F.size(F.filter(F.array(*[F.lit(g).cast("long") for g in gaps[1:]]), lambda g: g <= F.col("filler")))
-    return sized.select("*", F.when(stays, home).alias("own"), rank.alias("rank"), F.when(~stays, filler).alias("filler")).select(
-        "*", F.coalesce("own", gap).cast("int").alias("shard")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-        F.when(F.col("own").isNotNull(), F.col("rank")).otherwise(
-            _pick([*kept, 0], F.col("shard")) + F.col("filler") - _pick(gaps, F.col("shard"))).alias("slot"),
+    groups = rows.where("link is not null").groupBy("link", "origin").agg(F.count(F.lit(1)).alias("n"))
+    placed = staged(gather(groups, quota[-1]), "links")
+    large = F.when(F.col("lot") == 0, F.col("link"))
+    lots = placed.groupBy("home", "lot", large.alias("large")).agg(F.sum("n").alias("n")).collect()
+    lots = sorted((r.home, r.lot, r.large or 0, r.n) for r in lots)
+    single = total - sum(n for *_, n in lots)
+    runs = plan([(home, n, lot == 0) for home, lot, _, n in lots] + [(shards, single, False)] * (single > 0), quota)
+
+    rows = rows.join(placed.drop("n"), ["link", "origin"], "left").withColumn("home", F.coalesce("home", F.lit(shards)))
+    order = [F.col(c) for c in ("home", "lot", "link", "doc_id", "text_crc32", "size")]
+    begin, shard, slot = map(list, zip(*runs))
+    run = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in begin]), lambda b: b <= F.col("at")))
+    sized = row_number_global(rows, order, col="at", start=0).withColumn("run", run)
+    return sized.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), _pick(shard, F.col("run")).cast("int").alias("shard"),
+        (F.col("at") - _pick(begin, F.col("run")) + _pick(slot, F.col("run"))).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -256,6 +256,21 @@ def test_sharding(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_sharding_keeps_groups_whole_while_there_is_room(spark):
+    """Made-up texts: one on a third of all rows, then groups of five on nine rows in ten."""
+    hot = [(i, "hot" if i % 3 == 0 else f"pair {i // 6} {i % 3}") for i in range(2400)]
+    fives = [(i, f"five {i // 5}" if i < 2160 else f"single {i}") for i in range(2400)]
+    for texts, most in ((hot, 8), (fives, 1)):
+        got = sharding.shard_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        homes, text = defaultdict(set), dict(texts)
+        for r in got:
+            homes[text[r.doc_id]].add(r.shard)
+        assert set(Counter(r.shard for r in got).values()) == {100}
+        assert len({(r.shard, r.slot) for r in got}) == 2400 and max(r.slot for r in got) == 99
+        assert max(map(len, homes.values())) == most
+        assert sum(len(h) > 1 for h in homes.values()) == (most > 1)
+
+
 def test_jobs_run_over_landed_tables(spark, data_dir):
     n = read_table(spark, data_dir, "documents").count()
     for job in (sharding.document_shards, mixing.document_mix, near_duplicates.document_near_duplicates, fingerprints.document_fingerprints,
