@@ -33,10 +33,11 @@ _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.?\x20\p{Lu}\p{Ll}++(?:\x2
 _WRITTEN = r"[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,64}\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z]{2,12}"
 _IBAN = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?"
 _SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
-_KEY = r"[A-Za-z0-9_/+-]{20,512}"
+#: A whole run, however long, that holds a letter or digit.
+_KEY = r"(?<![A-Za-z0-9_/+-])(?=[_/+-]*+[A-Za-z0-9])[A-Za-z0-9_/+-]{20,}+"
 #: Candidates without a sure rule. None may begin inside a longer run of such characters.
 LEARNED = {"contact": _WRITTEN, "name": _TITLE, "account": rf"{_IBAN}|{_SOCIAL}", "secret": _KEY}
-_CANDIDATE = rf"\b(?:{'|'.join(LEARNED.values())})(?![A-Za-z0-9_/+-])"
+_CANDIDATE = rf"\b(?:{'|'.join(p for k, p in LEARNED.items() if k != 'secret')})(?![A-Za-z0-9_/+-])|{_KEY}"
 _KINDS = [*RULES, *LEARNED]
 
 #: Words that announce personal data.
@@ -118,9 +119,9 @@ def find_candidates(df: DataFrame, text: Column) -> DataFrame:
         mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
         votes = F.array(
             vote((kind != "secret") | (mixed & (digits * 8 >= F.length(value))), (kind == "secret") & ~mixed),
-            vote(value.rlike(r"(?i)^(?:sk|pk|ghp|gho|akia|eyj|xox)|^[0-9a-f]{32,}$|\b(?:com|org|net|edu)$") | (kind == "name"), value.rlike(r"^\p{L}+(?:[_/+-]\p{L}*)*$") & (kind == "secret")),
+            vote(value.rlike(r"(?i)^(?:sk|pk|ghp|gho|akia|eyj|xox)|^[0-9a-f]{32,}$|\b(?:com|org|net|edu)$") | (kind == "name"), value.rlike(r"^[\p{L}_/+-]+$") & (kind == "secret")),
             vote(s["left"].rlike(CUES), s["left"].rlike(_AGAINST)),
-            vote(s["left"].rlike(r"[=:]\s*[\"']?$"), s["left"].rlike(r"[/\\]$") | s["right"].rlike(r"^[/\\]")),
+            vote(s["left"].rlike(r"[=:]\s*[\"']?$"), s["left"].rlike(r"[/\\]$") | value.startswith("/") | s["right"].rlike(r"^[/\\]")),
             vote((kind != "secret") | (F.length(value) >= 32), (kind == "secret") & value.rlike(r"(.)\1{5}")))
         traits = F.array(*[t.cast("int") for t in (mixed, F.length(value) >= 32, digits * 3 >= F.length(value))])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"), votes.alias("votes"), traits.alias("traits"))

@@ -192,6 +192,17 @@ def test_redaction_finds_what_has_no_sure_rule(spark):
         'token = "[SECRET]" end', "write to [CONTACT] or [NAME]", "mail é [EMAIL], call [PHONE].", None, texts[4][1]]
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    """Keys made up at random for this test, some of them longer than any usual token."""
+    rng = random.Random(8)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(base64 + more, k=n)) for n, more in ((40, ""), (600, ""), (1600, "+/"), (30_000, "+/"))]
+    texts = [(i, f'token = "{k}" end') for i, k in enumerate([*keys, "/" + keys[2]])] + [(9, "a" + "-" * 30_000), (10, "-" * 30_000)]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [clean[i] for i in range(5)] == ['token = "[SECRET]" end'] * 5
+    assert clean[9] == texts[-2][1] and clean[10] == texts[-1][1]
+
+
 def test_fingerprints(docs, rows, empty, spark):
     got = fingerprints.fingerprint_documents(docs).collect()
     assert len(got) == len(rows)
