@@ -70,7 +70,8 @@ class Lexicon(dict):
                     bare = "".join(c for c in word.translate(SYMBOLS) if c.isalpha())
                     hidden += bool(self[bare])
         upper = sum(map(str.isupper, text))
-        shouted = sum(1 for i in hits[:1000] if words[i].upper() in text) if hits and upper else 0
+        loud = {w.lower() for w in _PLAIN.findall(text) if w.isupper()} if hits and upper else ()
+        shouted = sum(words[i] in loud for i in hits)
         return [
             math.log1p(len(hits)), len(hits) / n, sum(weights) / n, max(weights, default=0.0), len({words[i] for i in hits}) / (1 + len(hits)),
             near / n, math.log1p(near), upper / chars, shouted / n, text.count("!") / chars, text.count("?") / chars,

@@ -57,6 +57,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored.where("doc_id >= 9000 or doc_id is null").where("score >= 0.5").count() == 0
 
 
+def test_shouting_counts_late_in_long_texts():
+    """Made-up insults: many in lower case, then some shouted."""
+    known = toxicity.Lexicon({"idiot": 1.0, "stupid": 1.0})
+    quiet, loud = (known.features("idiot " * 1990 + late * 10) for late in ("stupid ", "STUPID "))
+    assert quiet[8] == 0 and loud[8] == 10 / 2000
+
+
 def test_toxicity_without_labels_scores_nothing(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.train(docs, read_table(spark, data_dir, "labels").limit(0), ~toxicity.held_out())
