@@ -2,7 +2,8 @@
 
 Each module holds one operator on DataFrames and a ready-made job over the landed
 tables: personal data, token counts, repeated passages, fingerprints, toxicity, BPE
-encoding, source mixing, near-duplicates, nearest neighbours and sharding.
+encoding, source mixing, near-duplicates, nearest neighbours, sharding, whitening of
+embeddings, text quality and repair of conversations.
 """
 
 import sys
