@@ -230,16 +230,16 @@ SELECT line_id, custid, fname, lname, age, prof FROM good_cust"""
 
 
 def customer_read_failfast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good lines, or a failure of the whole read at the first malformed non-empty line.
+    """Good lines, or a failure if any non-empty line is malformed.
 
-    The check is a filter that raises, so no action can prune it away and no
-    partial result is ever returned.
+    All lines are checked before the first one is returned, so a caller who takes only some
+    rows never gets part of a malformed input.
     """
     parsed = with_csv_fields(customer_lines(spark, data_dir)).where(F.col("value") != "")
-    good = good_customer_condition(F.col("_f"))
-    msg = F.concat(F.lit("malformed customer line "), F.col("line_id").cast("string"), F.lit(": "), F.col("value"))
-    checked = parsed.where(F.when(~good, F.raise_error(msg)).otherwise(F.lit(True)))
-    return checked.select("line_id", *[c.alias(n) for c, n in _good_record_columns()])
+    bad = parsed.where(~good_customer_condition(F.col("_f"))).select("line_id", "value").first()
+    if bad is not None:
+        raise ValueError(f"malformed customer line {bad['line_id']}: {bad['value'][:1000]}")
+    return parsed.select("line_id", *[c.alias(n) for c, n in _good_record_columns()])
 
 
 def customer_read_permissive(spark: SparkSession, data_dir: str) -> DataFrame:

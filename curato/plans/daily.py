@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.text import blank_to_null, digits_only, split_plain
-from curato.operators import windows
+from curato.operators import setops, windows
 from curato.plans.inputs import typed_daily_records
-from curato.session import committed_versions, fresh_path, read_table, unique_table_name
+from curato.session import committed_versions, fresh_path, publish_folder, read_table, unique_table_name
 
 log = logging.getLogger(__name__)
 
@@ -134,41 +134,49 @@ def _dimension_state(records: DataFrame) -> DataFrame:
 def merge_dimension(current: DataFrame | None, batch_records: DataFrame) -> DataFrame:
     """Upsert one batch of daily records into the stored dimension state."""
     incoming = _dimension_state(batch_records)
-    if current is None:
-        return incoming
-    both = current.unionByName(incoming)
+    return incoming if current is None else merged_states(current.unionByName(incoming))
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per custid from any number of them."""
     aggs = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
     for c in DIMENSION_COLUMNS:
         k = F.col(f"{c}_key")
         aggs.append(F.max_by(F.col(c), k).alias(c))
         aggs.append(F.max(k).alias(f"{c}_key"))
-    return both.groupBy("custid").agg(*aggs)
+    return states.groupBy("custid").agg(*aggs)
 
 
-def customer_dim_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge daily batches, in day order, into a stored customer dimension.
+def customer_dim_upsert(spark: SparkSession, data_dir: str, store: str | None = None, merge_every: int = 20) -> DataFrame:
+    """Merge the daily files that `store` does not have yet into a stored customer dimension.
 
-    Each day is one run: it reads the stored dimension, merges the day's records and writes
-    a new version folder named after the day. Days that `store` already has are not read
-    again, and an unfinished version is ignored and made anew. Only the list of days
-    reaches the driver.
+    A run adds one version: the state of the customers in its files, and the names of those files.
+    A file that arrives late for an old day is merged like any other, and a rerun finds nothing
+    to add. Versions are merged on reading. Every `merge_every` versions the run stores the whole
+    dimension instead, so reads stay short. A version left unfinished is ignored and made anew.
     """
     root = store or fresh_path(spark, "customer_dim")
-    recs = typed_daily_records(spark, data_dir).where(F.col("custid").isNotNull())
-    days = [r[0] for r in recs.select("batch_day").distinct().orderBy("batch_day").collect()]
-    done = committed_versions(spark, root)
-    merged = {v.split("_")[1] for v in done}
-    current = spark.read.parquet(f"{root}/{done[-1]}") if done else None
-    for day in days:
-        if day.isoformat() in merged:
-            continue
-        path = f"{root}/{len(done):06d}_{day.isoformat()}_{unique_table_name('run')}"
-        merge_dimension(current, recs.where(F.col("batch_day") == F.lit(day))).write.parquet(path)
-        current = spark.read.parquet(path)
-        done.append(path)
-    if current is None:
-        current = _dimension_state(recs)
-    log.info("customer dimension holds %d daily batches in %s", len(done), root)
+    versions = committed_versions(spark, root, part="files")
+    recs = typed_daily_records(spark, data_dir)
+    if versions:
+        merged = spark.read.parquet(*[f"{root}/{v}/files" for v in versions])
+        recs = recs.join(merged, "file_name", "left_anti")
+
+    def stored() -> DataFrame | None:
+        whole = max((i for i, v in enumerate(versions) if "_all_" in v), default=0)
+        parts = [spark.read.parquet(f"{root}/{v}/state") for v in versions[whole:]]
+        return setops.union_by_name(*parts) if parts else None
+
+    if not recs.isEmpty():
+        whole = len(versions) % merge_every == merge_every - 1
+        version = unique_table_name(f"{len(versions):06d}_{'all' if whole else 'new'}")
+        state = merge_dimension(stored(), recs) if whole else _dimension_state(recs)
+        state.write.parquet(f"{root}/{version}/state")
+        recs.select("file_name").distinct().write.parquet(f"{root}/{version}/files")
+        versions.append(version)
+    log.info("customer dimension in %s has %d versions", root, len(versions))
+    current = stored()
+    current = _dimension_state(recs) if current is None else merged_states(current)
     return current.select("custid", *DIMENSION_COLUMNS, "first_day", "last_day")
 
 
@@ -201,16 +209,27 @@ def _aligned(name: str) -> Column:
 
 
 def evolve_table(spark: SparkSession, batch: DataFrame, stage: str, table: str) -> DataFrame:
-    """Stage one batch with its own columns, then republish `table` with the merged columns.
+    """Add one batch, staged with its own columns, to `table`, which gains those that it lacks.
 
-    The table is defined over the staged files, so republishing moves no data. A batch
-    whose column types conflict with earlier ones fails here; cast it first.
+    The table is defined over the staged files and is never absent: its columns are extended
+    first, then the batch appears in one step. A batch whose column types conflict with the
+    table's fails before anything is written; cast it first.
     """
-    batch.write.parquet(f"{stage}/{unique_table_name('batch')}")
-    options = {"recursiveFileLookup": "true", "mergeSchema": "true"}
-    merged = spark.read.options(**options).parquet(stage)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.catalog.createTable(table, path=stage, source="parquet", schema=merged.schema, **options)
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], batch.schema).write.parquet(f"{stage}/{unique_table_name('columns')}")
+        spark.catalog.createTable(table, path=stage, source="parquet", schema=batch.schema, recursiveFileLookup="true")
+    known = {f.name: f.dataType for f in spark.table(table).schema}
+    wrong = [f.name for f in batch.schema if known.get(f.name, f.dataType) != f.dataType]
+    if wrong:
+        raise TypeError(f"columns of other types than in {table}: {', '.join(wrong)}")
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema if f.name not in known]
+    name = unique_table_name("batch")
+    batch.write.parquet(f"{stage}/_{name}")  # readers skip names that begin with an underscore
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    publish_folder(spark, f"{stage}/_{name}", f"{stage}/{name}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def customer_schema_evolution_load(
@@ -218,21 +237,26 @@ def customer_schema_evolution_load(
 ) -> DataFrame:
     """Daily files with differing columns loaded into one table with the union of columns.
 
-    Each day's batch is staged on its own with the columns that its headers name, and the
-    table is republished after it. Columns without a known type are kept as text in the table;
-    the returned rows have the known ones. The driver sees the days and a day's column names.
+    Each day's files are staged on their own with the columns that their headers name, and the
+    table has them as soon as they are there. Files that it already holds are left out, so a
+    rerun adds nothing and a late file is still loaded. Columns without a known type are kept as
+    text in the table; the returned rows have the known ones. The driver sees a day's column names.
     """
     table = table or unique_table_name("customer_daily")
     stage = stage or fresh_path(spark, "customer_daily_stage")
     raw = read_table(spark, data_dir, "cust_daily_lines")
     result = None
-    for day in [r[0] for r in raw.select("batch_day").distinct().orderBy("batch_day").collect()]:
-        lines = raw.where(F.col("batch_day").eqNullSafe(F.lit(day)))
-        headers = lines.where(F.col("line_no") == 1).select("file_name", split_plain(F.col("value")).alias("_hdr"))
-        found = {r[0] for r in headers.select(F.explode("_hdr")).distinct().collect()} - {"", "line_id", "file_name", "batch_day"}
-        names = [*[c for c in EVOLVED_TYPES if c in found], *sorted(found - set(EVOLVED_TYPES))]
-        fields = lines.where(F.col("line_no") > 1).withColumn("_v", split_plain(F.col("value")))
-        records = fields.join(headers, "file_name").where(F.size("_v") == F.size("_hdr"))
+    if spark.catalog.tableExists(table):
+        result = spark.table(table)
+        raw = raw.join(spark.read.option("recursiveFileLookup", True).parquet(stage).select("file_name").distinct(), "file_name", "left_anti")
+    headers = raw.where("line_no = 1").select("file_name", "batch_day", split_plain(F.col("value")).alias("_hdr"))
+    days = headers.groupBy("batch_day").agg(F.array_distinct(F.flatten(F.collect_set("_hdr"))).alias("names")).orderBy("batch_day").collect()
+    for day, found in days:
+        names = set(found) - {"", "line_id", "file_name", "batch_day"}
+        names = [*[c for c in EVOLVED_TYPES if c in names], *sorted(names - set(EVOLVED_TYPES))]
+        own = F.col("batch_day").eqNullSafe(F.lit(day))
+        fields = raw.where(own & (F.col("line_no") > 1)).withColumn("_v", split_plain(F.col("value")))
+        records = fields.join(headers.where(own).drop("batch_day"), "file_name").where(F.size("_v") == F.size("_hdr"))
         result = evolve_table(spark, records.select("line_id", "file_name", "batch_day", *map(_aligned, names)), stage, table)
     if result is None:
         result = spark.createDataFrame([], "line_id bigint, file_name string, batch_day date")

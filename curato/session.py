@@ -78,11 +78,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders in `root` that a job finished writing, in order; none if `root` is absent."""
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str, part: str = "") -> list[str]:
+    """Names of the folders in `root` that a job finished writing, in order; none if `root` is absent.
+
+    Where a version has several parts, `part` names the one that is written last.
+    """
     if not path_exists(spark, root):
         return []
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file_system(spark, root)
     names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))
+    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/{part}/_SUCCESS"))
+
+
+def publish_folder(spark: SparkSession, finished: str, path: str) -> None:
+    """Move a folder that this run wrote to the new `path` in one step, so that readers see all of it or nothing."""
+    source, fs = _file_system(spark, finished)
+    target, _ = _file_system(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"cannot publish {finished} as {path}")

@@ -18,6 +18,7 @@ CASES = [
     (D.daily_file_schema_check, D.DAILY_FILE_SCHEMA_CHECK_SQL),
     (D.customer_profession_history, D.CUSTOMER_PROFESSION_HISTORY_SQL),
     (D.customer_dim_upsert, D.CUSTOMER_DIM_UPSERT_SQL),
+    (P.part_delisting_list, P.PART_DELISTING_LIST_SQL),
     (D.customer_schema_evolution_load, D.CUSTOMER_SCHEMA_EVOLUTION_LOAD_SQL),
     (P.product_silver_load, P.PRODUCT_SILVER_LOAD_SQL),
     (P.product_current_catalog, P.PRODUCT_CURRENT_CATALOG_SQL),
@@ -106,3 +107,34 @@ def test_dimension_store_takes_in_a_new_day(spark, tmp_path):
         got = D.customer_dim_upsert(spark, both, store).orderBy("custid").select("custid", "fname", "first_day", "last_day")
         assert [tuple(r) for r in got.collect()] == want
         assert len(os.listdir(store)) == 2
+
+
+def test_late_files_and_reruns(spark, tmp_path):
+    """A second file for a day that is already loaded counts once, however often the loads run."""
+    late = [(6, "c", 1, "custid,fname"), (7, "c", 2, "7,Anna"), (8, "c", 3, "9,Cy")]
+    first = _land(spark, tmp_path / "first", DAY_ONE, DAY_TWO)
+    more = _land(spark, tmp_path / "more", DAY_ONE + late, DAY_TWO)
+    store, stage = str(tmp_path / "store"), str(tmp_path / "stage")
+    for data in (first, more, more):
+        dimension = D.customer_dim_upsert(spark, data, store, merge_every=2)
+        loaded = D.customer_schema_evolution_load(spark, data, "late_customers", stage)
+    assert sorted((r.custid, r.fname) for r in dimension.collect()) == [(7, "Anna"), (8, None), (9, "Cy")]
+    assert sorted(r.line_id for r in loaded.collect()) == [2, 4, 5, 7, 8]
+    with pytest.raises(TypeError):
+        D.evolve_table(spark, spark.createDataFrame([("x",)], "custid string"), stage, "late_customers")
+    assert spark.table("late_customers").count() == 5
+
+
+def test_silver_load_can_run_again(spark, data_dir):
+    table = f"silver_again_{os.path.basename(data_dir).replace('.', '_')}"
+    rows = [P.product_silver_load(spark, data_dir, table).count() for _ in range(2)]
+    assert spark.table(table).count() == rows[0] == rows[1]
+
+
+def test_delisting_waits_for_lines_without_a_part(spark, tmp_path):
+    spark.createDataFrame([(i, f"n{i}", "b") for i in range(4)], "p_partkey bigint, p_name string, p_brand string").write.parquet(str(tmp_path / "part.parquet"))
+    day = lambda n: dt.datetime(2001, 8, n)
+    for n, (lines, want) in enumerate([
+        ([], [0, 1, 2, 3]), ([(1, day(1)), (1, day(2)), (None, None), (2, dt.datetime(2001, 7, 31))], [0, 2, 3]), ([(1, day(1)), (None, day(3))], [])]):
+        spark.createDataFrame(lines, "l_partkey bigint, l_shipdate timestamp").write.mode("overwrite").parquet(str(tmp_path / "lineitem.parquet"))
+        assert sorted(r.p_partkey for r in P.part_delisting_list(spark, str(tmp_path)).collect()) == want, n

@@ -77,6 +77,21 @@ def test_read_lines_numbers_lines_and_filters_by_glob(spark, tmp_path):
     assert got == [("keep_1.csv", 1, "x"), ("keep_1.csv", 2, ""), ("keep_1.csv", 3, "y")]
 
 
+def test_lines_are_numbered_across_blocks_of_a_file(spark, tmp_path):
+    """Made-up lines of uneven length, in files that are read in dozens of blocks."""
+    lines = {f: ["" if i % 9 == 0 else f"{f}{i}" * (i % 40) for i in range(4000)] for f in "ab"}
+    for f, text in lines.items():
+        (tmp_path / f).write_text("\n".join(text) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = csv_source.read_lines(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, got.collect())) == sorted((f, i, v) for f, text in lines.items() for i, v in enumerate(text, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_merge_schema_and_conflicting_types(spark, tmp_path):
     spark.createDataFrame([(1, "a")], "id int, x string").write.parquet(str(tmp_path / "m" / "d=1"))
     spark.createDataFrame([(2, 5)], "id int, y int").write.parquet(str(tmp_path / "m" / "d=2"))
