@@ -83,8 +83,9 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
-def test_passages_with_like_hashes_are_no_repeats(spark):
-    """Made-up windows of 13 words around the same five, of which two share half of their hash."""
+@pytest.fixture(scope="module")
+def twins() -> list[list[str]]:
+    """Pairs of made-up windows of 13 words around the same five, different but with equal short hashes."""
     rng = np.random.default_rng(6)
     names = np.array([f"w{i}" for i in range(3000)])
     value = words.split_words(pa.array([" ".join(names)])).hash
@@ -94,13 +95,29 @@ def test_passages_with_like_hashes_are_no_repeats(spark):
     drawn[:, 4:9] = common
     codes = words.gram_hashes(value[drawn].ravel(), 13)[::13].astype(np.uint32)
     order = np.argsort(codes, kind="stable")
-    twins = np.flatnonzero(codes[order][1:] == codes[order][:-1])
-    assert len(twins) > 5
-    pairs = [" ".join(names[drawn[order[t + i]]]) for t in twins for i in (0, 1)]
+    equal = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    assert len(equal) > 5
+    return [[" ".join(names[drawn[order[t + i]]]) for i in (0, 1)] for t in equal]
+
+
+def test_passages_with_like_hashes_are_no_repeats(spark, twins):
+    pairs = [text for pair in twins for text in pair]
     got = repeated_passages.remove_repeated(spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string"))
     assert got.where("n_removed > 0").count() == 0
 
 
+def test_a_like_hash_hides_no_repeat(spark, twins):
+    """The nearest document that seems to have the passage has another; one before it has the same."""
+    one, other = twins[0]
+    texts = [one, other, other, one, "more " + one + " after"]
+    apart = [spark.createDataFrame([(i, t)], "doc_id long, text string") for i, t in enumerate(texts)]  # each read by a task of its own
+    docs = apart[0]
+    for row in apart[1:]:
+        docs = docs.union(row)
+    got = repeated_passages.remove_repeated(docs).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.kept) for r in got] == [(0, one), (0, other), (13, ""), (13, ""), (13, "more after")]
+
+
 def test_near_duplicates(docs, rows, empty):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
