@@ -17,9 +17,15 @@ from curato.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model trained on the labelled ones does not call toxic."""
+    """Documents that a model trained on the labelled ones does not call toxic, with all of their columns.
+
+    A null or empty text stays.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return model.score(docs, "toxicity").where("toxicity < 0.5").drop("toxicity")
+    score = "toxicity"
+    while score in docs.columns:
+        score += "_"
+    return model.score(docs, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
