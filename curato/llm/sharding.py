@@ -91,11 +91,11 @@ def plan(lots: list[tuple[int, int, bool]], quota: list[int]) -> list[tuple[int,
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """doc_id, size, text_crc32, law ('rows'), shard, slot and grown_shard (null under this law).
 
-    Size is the text's UTF-8 bytes plus 8. Null and empty texts are linked with nothing and
+    Size is the text's UTF-8 bytes plus 8. Null and empty texts are equal to each other and
     have checksum 0. Repeated rows are separate documents. A group too large for one shard
     fills one and goes on in the next. Other columns are not read.
     """
-    link = F.when(F.length("text") > 0, F.xxhash64("text", F.lit(shards)))
+    link = F.xxhash64(F.coalesce("text", F.lit("")), F.lit(shards))
     rows = staged(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), link.alias("link"),
@@ -103,7 +103,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     ), "sizes")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.where("link is not null").groupBy("link", "origin").agg(F.count(F.lit(1)).alias("n"))
+    groups = rows.groupBy("link", "origin").agg(F.count(F.lit(1)).alias("n"))
     placed = staged(gather(groups, quota[-1]), "links")
     large = F.when(F.col("lot") == 0, F.col("link"))
     lots = placed.groupBy("home", "lot", large.alias("large")).agg(F.sum("n").alias("n")).collect()
