@@ -24,8 +24,9 @@ from curato.llm.staging import staged
 from curato.llm.words import gram_hashes, mix, slices, split_words
 from curato.session import read_table
 
-#: 16 bands of 3 minima find a pair at similarity 0.8 with a chance of 1 - 2e-5.
-BANDS, ROWS, BITS = 16, 3, 4
+#: 16 bands of 3 minima miss a pair at similarity 0.8 with a chance of 1e-5. Its signatures are
+#: taken for unlike, at an estimate of `MARGIN` below the similarity asked for, with one of 2e-7.
+BANDS, ROWS, BITS, MARGIN = 16, 3, 4, 0.35
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK = 1000
 
@@ -124,7 +125,7 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
                     continue
                 data = np.frombuffer(b"".join(bits.slice(lo, size).to_pylist()), np.uint64).reshape(size, -1)
                 parent = list(range(size))
-                for i, js in _alike(data, similarity - 0.25):
+                for i, js in _alike(data, similarity - MARGIN):
                     for j in js.tolist():
                         x, y = _find(parent, i), _find(parent, j)
                         parent[max(x, y)] = min(x, y)
