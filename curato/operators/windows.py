@@ -73,8 +73,35 @@ def nth_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return top_n_per_group(df, keys, order, n, "_nth_rn").where(F.col("_nth_rn") == n).drop("_nth_rn")
 
 
+def value_ranks(df: DataFrame, col: str, num_partitions: int | None = None) -> DataFrame:
+    """Each distinct non-null value of `col` with `rows`, its number of rows, and `below`, that of smaller values.
+
+    `below` + 1 is the value's rank among all rows. Rows are counted per value first, so a value
+    that many share is one row from there on. Values are range-partitioned and summed within
+    their range; the totals of the ranges before, one row per partition, are broadcast.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    staged = counts.repartitionByRange(n, col).withColumn("_vr_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+    def smaller(w):
+        return F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = staged.groupBy("_vr_pid").agg(F.sum("rows").alias("rows"))
+    before = totals.select("_vr_pid", smaller(Window.orderBy("_vr_pid")).alias("_vr_before"))
+    local = staged.withColumn("below", smaller(Window.partitionBy("_vr_pid").orderBy(col)))
+    return local.join(F.broadcast(before), "_vr_pid").select(col, "rows", (F.col("below") + F.col("_vr_before")).alias("below"))
+
+
 def rank_filter(df: DataFrame, order: Sequence[Column], k: int, col: str = "rnk", keys: Sequence[str] = ()) -> DataFrame:
-    """Rows ranked up to `k`; ties share a rank and leave gaps."""
+    """Rows ranked up to `k`; ties share a rank and leave gaps.
+
+    Spark keeps only the rows ranked up to `k` of each input partition before it brings them
+    together, for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`. For ranks of all rows
+    without keys, take `value_ranks`.
+    """
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return df.withColumn(col, F.rank().over(w)).where(F.col(col) <= k)
 
