@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curato.functions.dates import parse_date_exact
 from curato.plans.inputs import CURRENT_TRANSACTIONS_SQL, current_transactions, transaction_feed, txnid_ok
-from curato.session import ensure_checkpoint_dir, fresh_path, unique_table_name
+from curato.session import ensure_checkpoint_dir, fresh_path, read_table, unique_table_name
 
 log = logging.getLogger(__name__)
 
@@ -87,3 +87,34 @@ kept AS (SELECT src_file AS file, count(*) AS n, COALESCE(sum(amt), 0) AS amt FR
 SELECT src_file, landed_rows, rejected_rows, landed_rows - rejected_rows - COALESCE(n, 0) AS superseded_rows,
        COALESCE(n, 0) AS current_rows, landed_amt, COALESCE(amt, 0) AS current_amt
 FROM landed LEFT JOIN kept ON src_file IS NOT DISTINCT FROM file"""
+
+
+def source_volume_audit(spark: SparkSession, data_dir: str, threshold: float = 10, prefix: str | None = None) -> DataFrame:
+    """Compare each day's rows of the transaction feed and the daily customer files with what was expected.
+
+    The mean of a source's last seven earlier days with rows is expected. These figures are stored
+    as `<prefix>_expected`, and days that deviate by more than `threshold` percent as `<prefix>_deviations`.
+    """
+    landed = transaction_feed(spark, data_dir).select(F.lit("txn_feed").alias("source"), F.to_date("landed_at").alias("day"))
+    daily = read_table(spark, data_dir, "cust_daily_lines").where("line_no <> 1").select(F.lit("cust_daily_lines"), "batch_day")
+    days = landed.union(daily).groupBy("source", "day").agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per source and day, so a source's whole history fits one task.
+    week = Window.partitionBy("source").orderBy("day").rowsBetween(-7, -1)
+    deviation = 100 * (F.col("row_count") - F.col("expected")) / F.col("expected")
+    status = F.when(F.col("expected").isNull(), "no history").when(F.abs("deviation_pct") <= threshold, "ok").otherwise("deviates")
+    ensure_checkpoint_dir(spark)
+    audit = days.withColumn("expected", F.avg("row_count").over(week)).withColumn("deviation_pct", deviation).withColumn("status", status).checkpoint()
+    prefix = prefix or unique_table_name("volume")
+    audit.select("source", "day", "expected").write.saveAsTable(f"{prefix}_expected")
+    audit.where("status = 'deviates'").write.saveAsTable(f"{prefix}_deviations")
+    return audit
+
+
+SOURCE_VOLUME_AUDIT_SQL = """
+WITH days AS (
+  SELECT 'txn_feed' AS source, CAST(landed_at AS DATE) AS day, count(*) AS row_count FROM txn_feed GROUP BY ALL
+  UNION ALL SELECT 'cust_daily_lines', batch_day, count(*) FROM cust_daily_lines WHERE line_no <> 1 GROUP BY ALL),
+history AS (SELECT *, avg(row_count) OVER (PARTITION BY source ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS expected FROM days),
+deviation AS (SELECT *, 100 * (row_count - expected) / expected AS deviation_pct FROM history)
+SELECT *, CASE WHEN expected IS NULL THEN 'no history' WHEN deviation_pct BETWEEN -10 AND 10 THEN 'ok' ELSE 'deviates' END AS status
+FROM deviation"""
