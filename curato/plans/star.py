@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.text import blank_to_null
-from curato.operators import asof, windows
+from curato.operators import asof, joins, windows
 from curato.plans.inputs import (
     CURRENT_TRANSACTIONS_SQL,
     GOOD_CUSTOMERS_SQL,
@@ -37,12 +37,11 @@ def with_dimension_key(fact: DataFrame, dimension: DataFrame, natural: Sequence[
     `pieces`, with a copy of the dimension's row for each, so a hot one is no single task's work.
     """
     salted = fact.withColumn("_piece", F.pmod(F.xxhash64(*fact.columns), F.lit(pieces)))
-    copies = dimension.select(
-        *[F.col(c).alias(f"_own_{c}") for c in natural], F.col(key).alias("_key"), F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_copy"))
+    own = dimension.select(*[F.col(c).alias(f"_own_{c}") for c in natural], F.col(key).alias("_key"))
     same = F.col("_piece") == F.col("_copy")
     for c in natural:
         same = same & F.col(c).eqNullSafe(F.col(f"_own_{c}"))
-    return salted.join(copies, same, "left").select(*fact.columns, F.coalesce("_key", F.lit(0)).cast("long").alias(key))
+    return salted.join(joins.copied(own, pieces, "_copy"), same, "left").select(*fact.columns, F.coalesce("_key", F.lit(0)).cast("long").alias(key))
 
 
 def retail_star_schema_load(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:

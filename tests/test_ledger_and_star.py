@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck_for
+from curato.operators import joins
 from curato.operators.asof import join_as_of
 from curato.plans import ledger, star
 
@@ -60,3 +61,19 @@ def test_dimension_keys_are_null_safe(spark):
     dim = star.keyed_dimension(fact.select("a", "b").distinct().where("not (a <=> 'a' and b <=> 'x')"), ["a", "b"], "k")
     assert sorted((r.a or "", r.b or "", r.k) for r in dim.collect()) == [("", "", 1), ("", "x", 2), ("a", "", 3)]
     assert sorted((r.id, r.k) for r in star.with_dimension_key(fact, dim, ["a", "b"], "k").collect()) == [(1, 2), (2, 3), (3, 0), (4, 1), (4, 1)]
+
+
+def test_copies_of_a_large_dimension_are_not_broadcast(spark, tmp_path, capsys):
+    """The dimension itself is below the limit for broadcasts here, its sixteen copies are not."""
+    spark.range(50_000).select("id", F.col("id").alias("k")).coalesce(1).write.parquet(str(tmp_path / "dim"))
+    dim, fact = spark.read.parquet(str(tmp_path / "dim")), spark.range(100).toDF("id")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(2 * sum(f.stat().st_size for f in (tmp_path / "dim").glob("*.parquet"))))
+    try:
+        for joined in (star.with_dimension_key(fact, dim, ["id"], "k"), joins.join_salted(fact, dim, "id", "left")):
+            joined.explain()
+            assert "BroadcastHashJoin" not in capsys.readouterr().out
+            assert sorted(r.k for r in joined.collect()) == list(range(100))
+    finally:
+        spark.conf.set(limit, before)
