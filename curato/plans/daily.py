@@ -5,16 +5,18 @@ Each daily file has its own header at line 1; records split on commas without qu
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curato.functions.text import blank_to_null, digits_only, split_plain
 from curato.operators import setops, windows
 from curato.plans.inputs import typed_daily_records
-from curato.session import committed_versions, fresh_path, publish_folder, read_table, unique_table_name
+from curato.session import committed_versions, fresh_path, path_exists, publish_folder, read_table, unique_table_name
 
 log = logging.getLogger(__name__)
 
@@ -208,38 +210,60 @@ def _aligned(name: str) -> Column:
     return blank_to_null(raw).alias(name)
 
 
-def evolve_table(spark: SparkSession, batch: DataFrame, stage: str, table: str) -> DataFrame:
-    """Add one batch, staged with its own columns, to `table`, which gains those that it lacks.
+def evolve_table(
+    spark: SparkSession, batches: DataFrame | Sequence[tuple[StructType, str]], stage: str, table: str
+) -> DataFrame:
+    """Add one batch after another to `table`, which gains the columns that it lacks.
+
+    `batches` is one batch, which is staged here with its own columns, or the columns and folders of
+    batches that are staged already, in folders below `stage` that readers skip. A batch without a
+    folder has no rows and only brings its columns.
 
     The table is defined over the staged files and is never absent: its columns are extended
     first, then the batch appears in one step. A batch whose column types conflict with the
-    table's fails before anything is written; cast it first.
+    table's fails before it is published; cast it first.
     """
+    single = isinstance(batches, DataFrame)
+    waiting = [(batches.schema, f"{stage}/_{unique_table_name('batch')}")] if single else batches
     if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], batch.schema).write.parquet(f"{stage}/{unique_table_name('columns')}")
-        spark.catalog.createTable(table, path=stage, source="parquet", schema=batch.schema, recursiveFileLookup="true")
+        first = waiting[0][0]
+        spark.createDataFrame([], first).write.parquet(f"{stage}/{unique_table_name('columns')}")
+        spark.catalog.createTable(table, path=stage, source="parquet", schema=first, recursiveFileLookup="true")
     known = {f.name: f.dataType for f in spark.table(table).schema}
-    wrong = [f.name for f in batch.schema if known.get(f.name, f.dataType) != f.dataType]
-    if wrong:
-        raise TypeError(f"columns of other types than in {table}: {', '.join(wrong)}")
-    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema if f.name not in known]
-    name = unique_table_name("batch")
-    batch.write.parquet(f"{stage}/_{name}")  # readers skip names that begin with an underscore
-    if new:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
-    publish_folder(spark, f"{stage}/_{name}", f"{stage}/{name}")
-    spark.catalog.refreshTable(table)
+    try:
+        for columns, folder in waiting:
+            wrong = [f.name for f in columns if known.get(f.name, f.dataType) != f.dataType]
+            if wrong:
+                raise TypeError(f"columns of other types than in {table}: {', '.join(wrong)}")
+            if single:
+                batches.write.parquet(folder)
+            new = [f for f in columns if f.name not in known]
+            if new:
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+                known |= {f.name: f.dataType for f in new}
+            if path_exists(spark, folder):
+                publish_folder(spark, folder, f"{stage}/{unique_table_name('batch')}")
+    finally:
+        spark.catalog.refreshTable(table)  # lists all files, so once for all batches
     return spark.table(table)
 
 
+def staged_days(records: DataFrame, days: Sequence[datetime.date | None], stage: str) -> dict[datetime.date | None, str]:
+    """Write `records` to one folder for each `batch_day` in a single pass; returns the folder of each of `days`."""
+    root, label = f"{stage}/_{unique_table_name('days')}", unique_table_name("day")
+    day = F.coalesce(F.col("batch_day").cast("string"), F.lit("none"))
+    records.repartitionByRange("batch_day", "line_id").withColumn(label, day).write.partitionBy(label).parquet(root)
+    return {d: f"{root}/{label}={'none' if d is None else d}" for d in days}
+
+
 def customer_schema_evolution_load(
     spark: SparkSession, data_dir: str, table: str | None = None, stage: str | None = None
 ) -> DataFrame:
     """Daily files with differing columns loaded into one table with the union of columns.
 
-    Each day's files are staged on their own with the columns that their headers name, and the
-    table has them as soon as they are there. Files that it already holds are left out, so a
-    rerun adds nothing and a late file is still loaded. Columns without a known type are kept as
+    Each day's files are staged on their own with the columns that their headers name, all days with
+    the same columns in one pass. The table then takes in one day after another. Files that it
+    already holds are left out, so a rerun adds nothing and a late file is still loaded. Columns without a known type are kept as
     text in the table; the returned rows have the known ones. The driver sees a day's column names.
     """
     table = table or unique_table_name("customer_daily")
@@ -249,15 +273,23 @@ def customer_schema_evolution_load(
     if spark.catalog.tableExists(table):
         result = spark.table(table)
         raw = raw.join(spark.read.option("recursiveFileLookup", True).parquet(stage).select("file_name").distinct(), "file_name", "left_anti")
-    headers = raw.where("line_no = 1").select("file_name", "batch_day", split_plain(F.col("value")).alias("_hdr"))
-    days = headers.groupBy("batch_day").agg(F.array_distinct(F.flatten(F.collect_set("_hdr"))).alias("names")).orderBy("batch_day").collect()
+    headers = raw.where("line_no = 1").select(
+        F.col("file_name").alias("_file"), F.col("batch_day").alias("_day"), split_plain(F.col("value")).alias("_hdr"))
+    days = headers.groupBy("_day").agg(F.array_distinct(F.flatten(F.collect_set("_hdr"))).alias("names")).orderBy("_day").collect()
+    alike: dict[tuple[str, ...], list] = {}
     for day, found in days:
         names = set(found) - {"", "line_id", "file_name", "batch_day"}
-        names = [*[c for c in EVOLVED_TYPES if c in names], *sorted(names - set(EVOLVED_TYPES))]
-        own = F.col("batch_day").eqNullSafe(F.lit(day))
-        fields = raw.where(own & (F.col("line_no") > 1)).withColumn("_v", split_plain(F.col("value")))
-        records = fields.join(headers.where(own).drop("batch_day"), "file_name").where(F.size("_v") == F.size("_hdr"))
-        result = evolve_table(spark, records.select("line_id", "file_name", "batch_day", *map(_aligned, names)), stage, table)
+        alike.setdefault((*[c for c in EVOLVED_TYPES if c in names], *sorted(names - set(EVOLVED_TYPES))), []).append(day)
+    batches = {}
+    for names, own in alike.items():
+        dated = F.col("batch_day").isin([d for d in own if d is not None])
+        fields = raw.where((dated | F.col("batch_day").isNull() if None in own else dated) & (F.col("line_no") > 1))
+        same = (F.col("file_name") == F.col("_file")) & F.col("batch_day").eqNullSafe(F.col("_day"))
+        records = fields.withColumn("_v", split_plain(F.col("value"))).join(headers, same).where(F.size("_v") == F.size("_hdr"))
+        records = records.select("line_id", "file_name", "batch_day", *map(_aligned, names))
+        batches |= {day: (records.schema, folder) for day, folder in staged_days(records, own, stage).items()}
+    if days:
+        result = evolve_table(spark, [batches[day] for day, _ in days], stage, table)
     if result is None:
         result = spark.createDataFrame([], "line_id bigint, file_name string, batch_day date")
     for c, kind in EVOLVED_TYPES.items():

@@ -138,3 +138,20 @@ def test_delisting_waits_for_lines_without_a_part(spark, tmp_path):
         ([], [0, 1, 2, 3]), ([(1, day(1)), (1, day(2)), (None, None), (2, dt.datetime(2001, 7, 31))], [0, 2, 3]), ([(1, day(1)), (None, day(3))], [])]):
         spark.createDataFrame(lines, "l_partkey bigint, l_shipdate timestamp").write.mode("overwrite").parquet(str(tmp_path / "lineitem.parquet"))
         assert sorted(r.p_partkey for r in P.part_delisting_list(spark, str(tmp_path)).collect()) == want, n
+
+
+def test_schema_evolution_takes_no_more_jobs_for_more_days(spark, tmp_path):
+    """Made-up days with one file each; one without records still brings its column, and one has no date."""
+    def jobs(days):
+        lines = [(10 * n + no, f"f{n}", None if n == 2 else dt.date(2024, 1, n + 1), no + 1, v) for n in range(days)
+                 for no, v in enumerate(["custid,note"] if n == 1 else ["custid,fname", f"{n},Ann"])]
+        kinds = "line_id bigint, file_name string, batch_day date, line_no int, value string"
+        spark.createDataFrame(lines, kinds).write.parquet(f"{tmp_path}/{days}/cust_daily_lines.parquet")
+        spark.sparkContext.setJobGroup(f"days-{days}", "")
+        D.customer_schema_evolution_load(spark, f"{tmp_path}/{days}", f"days_{days}")
+        spark.sparkContext.setJobGroup("", "")
+        assert set(spark.table(f"days_{days}").columns) == {"line_id", "file_name", "batch_day", "custid", "fname", "note"}
+        assert sorted(r.custid for r in spark.table(f"days_{days}").collect()) == [0, *range(2, days)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"days-{days}"))
+
+    assert jobs(20) == jobs(5)
