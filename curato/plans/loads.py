@@ -15,6 +15,16 @@ from curato.session import ensure_checkpoint_dir, fresh_path, read_table, unique
 log = logging.getLogger(__name__)
 
 
+def rows_of_files(feed: DataFrame, verdicts: DataFrame, status: str) -> DataFrame:
+    """The feed's rows from files of one status.
+
+    Read `verdicts` from files: Spark then knows how small it is and leaves the feed where it is,
+    where a checkpoint of unknown size would have the whole feed shuffled.
+    """
+    files = verdicts.where(F.col("status") == status).select(F.col("src_file").alias("file"))
+    return feed.join(files, F.col("src_file").eqNullSafe(F.col("file")), "left_semi")
+
+
 def txn_file_required_gate(
     spark: SparkSession,
     data_dir: str,
@@ -30,17 +40,15 @@ def txn_file_required_gate(
     feed = transaction_feed(spark, data_dir)
     missing = F.exists(F.array(*[F.col(c).isNull() for c in required]), lambda m: m)
     counts = feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("row_count"), F.count_if(missing).alias("null_rows"))
-    ensure_checkpoint_dir(spark)
-    verdicts = counts.withColumn("status", F.when(F.col("null_rows") > 0, "refused").otherwise("loaded")).checkpoint()
+    verdicts = counts.withColumn("status", F.when(F.col("null_rows") > 0, "refused").otherwise("loaded"))
+    stored = fresh_path(spark, "file-verdicts")
+    verdicts.write.parquet(stored)
+    verdicts = spark.read.schema(verdicts.schema).parquet(stored)
     table = table or unique_table_name("txn_gated")
     quarantine = quarantine or fresh_path(spark, "refused-files")
 
-    def rows(status: str) -> DataFrame:
-        files = verdicts.where(F.col("status") == status).select(F.col("src_file").alias("file"))
-        return feed.join(files, F.col("src_file").eqNullSafe(F.col("file")), "left_semi")
-
-    rows("loaded").write.saveAsTable(table)
-    rows("refused").write.parquet(quarantine)
+    rows_of_files(feed, verdicts, "loaded").write.saveAsTable(table)
+    rows_of_files(feed, verdicts, "refused").write.parquet(quarantine)
     log.info("accepted files stored in %s, refused files in %s", table, quarantine)
     return verdicts
 

@@ -48,3 +48,12 @@ def test_refused_files_are_kept_apart_whole(spark, feed_dir):
 def test_every_landed_row_is_accounted_for(spark, feed_dir):
     got = {r[0]: tuple(r)[1:] for r in L.txn_load_reconciliation(spark, str(feed_dir)).collect()}
     assert got == {"a.csv": (2, 1, 1, 0, 6.0, 0.0), "b.csv": (2, 1, 0, 1, 5.0, 3.0), "c.csv": (2, 1, 0, 1, 7.0, 7.0)}
+
+
+def test_the_feed_is_not_shuffled_to_tell_its_files_apart(spark, feed_dir, capsys):
+    verdicts = L.txn_file_required_gate(spark, str(feed_dir))
+    rows = L.rows_of_files(L.transaction_feed(spark, str(feed_dir)), verdicts, "loaded")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(r.src_file for r in rows.collect()) == ["a.csv", "a.csv", "c.csv", "c.csv"]
