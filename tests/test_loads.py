@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck_for
 from curato.plans import loads as L
+from curato.plans import publishing
 from curato.plans.inputs import FEED_COLUMNS
 
 CASES = [
@@ -57,3 +58,18 @@ def test_the_feed_is_not_shuffled_to_tell_its_files_apart(spark, feed_dir, capsy
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert sorted(r.src_file for r in rows.collect()) == ["a.csv", "a.csv", "c.csv", "c.csv"]
+
+
+def _rows(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
+def test_text_copies_of_the_feed_are_compressed_and_whole(spark, feed_dir):
+    got = publishing.txn_format_export(spark, str(feed_dir), str(feed_dir / "copies"), files={"csv": 2, "json": 1})
+    assert {tuple(r) for r in got.collect()} == {(f, 6, 4) for f in ("csv", "json", "orc", "parquet")}
+    feed = L.transaction_feed(spark, str(feed_dir))
+    for kind in ("csv", "json"):
+        written = [f.name for f in (feed_dir / "copies" / kind).glob("part-*")]
+        assert written and all(name.endswith(f".{kind}.gz") for name in written)
+        copy = spark.read.schema(feed.schema).option("header", True).format(kind).load(str(feed_dir / "copies" / kind))
+        assert _rows(copy) == _rows(feed)
