@@ -613,15 +613,16 @@ WIDE_COLUMNS = ("sno", "txnid", "txndt", "custid", "fname", "lname", "age", "pro
 def customer_txn_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions of known customers with the customer's details, numbered by date."""
     best = best_customer_per_id(good_customers(customer_lines(spark, data_dir))).drop("line_id")
-    wide = joins.denormalize(best, _current(spark, data_dir), "custid")
+    current = _current(spark, data_dir).drop("src_file", "landed_at")
+    wide = joins.denormalize(best, current, "custid")
     numbered = windows.row_number_global(wide, [F.col("txndt").asc(), F.col("txnid").asc()], "sno")
     return numbered.select(*WIDE_COLUMNS)
 
 
 def customer_txn_wide_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The wide table written as JSON lines; returns the table as read back."""
+    """The wide table written as gzip JSON lines; returns the table as read back."""
     target = out_path or fresh_path(spark, "customer_txn_wide")
-    customer_txn_wide(spark, data_dir).write.mode("error").json(target)
+    customer_txn_wide(spark, data_dir).write.mode("error").json(target, compression="gzip")
     log.info("wide customer transactions written to %s", target)
     schema = ", ".join(
         f"{c} {t}" for c, t in (

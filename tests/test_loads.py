@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck_for
 from curato.plans import loads as L
-from curato.plans import publishing
+from curato.plans import publishing, transactions
 from curato.plans.inputs import FEED_COLUMNS
 
 CASES = [
@@ -73,3 +73,10 @@ def test_text_copies_of_the_feed_are_compressed_and_whole(spark, feed_dir):
         assert written and all(name.endswith(f".{kind}.gz") for name in written)
         copy = spark.read.schema(feed.schema).option("header", True).format(kind).load(str(feed_dir / "copies" / kind))
         assert _rows(copy) == _rows(feed)
+
+
+def test_wide_transactions_are_compressed_and_whole(spark, feed_dir):
+    spark.createDataFrame([(1, "9,Ann,Lee,30,Pilot")], "line_id bigint, value string").write.parquet(str(feed_dir / "cust_lines.parquet"))
+    got = transactions.customer_txn_wide_export(spark, str(feed_dir), str(feed_dir / "wide"))
+    assert sorted((r.sno, r.txnid, r.amt, r.fname) for r in got.collect()) == [(1, 1, 7.0, "Ann"), (2, 2, 3.0, "Ann")]
+    assert all(f.name.endswith(".json.gz") for f in (feed_dir / "wide").glob("part-*"))
