@@ -41,7 +41,7 @@ def txn_file_required_gate(
     missing = F.exists(F.array(*[F.col(c).isNull() for c in required]), lambda m: m)
     counts = feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("row_count"), F.count_if(missing).alias("null_rows"))
     verdicts = counts.withColumn("status", F.when(F.col("null_rows") > 0, "refused").otherwise("loaded"))
-    stored = fresh_path(spark, "file-verdicts")
+    stored = f"{ensure_checkpoint_dir(spark)}/{unique_table_name('file-verdicts')}"
     verdicts.write.parquet(stored)
     verdicts = spark.read.schema(verdicts.schema).parquet(stored)
     table = table or unique_table_name("txn_gated")
